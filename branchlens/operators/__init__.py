@@ -10,16 +10,17 @@ from branchlens.operators.ranking import best_per_group, bottom_k, dominant_valu
 from branchlens.operators.rates import conditional_rate, share_of_parent
 from branchlens.operators.running import first_threshold_crossing, running_total, smallest_total_over
 from branchlens.operators.stats import (
+    attach_stats,
     below_global_mean,
     below_percentile,
     global_stats,
-    mean_and_sd,
     mean_quadrant,
     sigma_band,
     z_score,
 )
 
 __all__ = [
+    "attach_stats",
     "below_global_mean",
     "below_percentile",
     "best_per_group",
@@ -28,7 +29,6 @@ __all__ = [
     "dominant_value",
     "first_threshold_crossing",
     "global_stats",
-    "mean_and_sd",
     "mean_quadrant",
     "peer_pair_gaps",
     "period_change",

@@ -46,16 +46,28 @@ def bottom_k(df: DataFrame, n: int, value: str, tiebreak: Sequence[Column] = ())
     return top_k(df, n, [F.col(value).asc_nulls_first(), *tiebreak])
 
 
-def top_and_bottom(df: DataFrame, value: str, n: int, tiebreak: Sequence[Column] = ()) -> DataFrame:
-    """The ``n`` highest rows of ``value`` followed by the ``n`` lowest (UNION ALL).
+def top_and_bottom(
+    df: DataFrame, value: str, n: int, tiebreak: Sequence[Column] = (), bounded: bool = False
+) -> DataFrame:
+    """The ``n`` highest rows of ``value`` together with the ``n`` lowest (UNION ALL).
 
     Rows with a NULL ``value`` are ignored.  A frame with fewer than ``2n`` rows
     returns some rows twice; nothing marks which half a row came from.
+    By default each half is a top-k over the frame.  With ``bounded=True``
+    (frames bounded by a dimension, such as one row per branch) both ranks are
+    taken in one window pass, so the frame is computed only once.
     """
     scored = df.where(F.col(value).isNotNull())
-    high = top_k(scored, n, [F.col(value).desc(), *tiebreak])
-    low = top_k(scored, n, [F.col(value).asc(), *tiebreak])
-    return high.unionByName(low)
+    high_order = [F.col(value).desc(), *tiebreak]
+    low_order = [F.col(value).asc(), *tiebreak]
+    if not bounded:
+        return top_k(scored, n, high_order).unionByName(top_k(scored, n, low_order))
+    ranked = scored.withColumn("_high", F.row_number().over(Window.orderBy(*high_order))).withColumn(
+        "_low", F.row_number().over(Window.orderBy(*low_order))
+    )
+    copies = F.explode(F.array_compact(F.array(F.when(F.col("_high") <= n, 1), F.when(F.col("_low") <= n, 2))))
+    kept = ranked.where((F.col("_high") <= n) | (F.col("_low") <= n))
+    return kept.select(*scored.columns, copies.alias("_half")).drop("_half")
 
 
 def dominant_value(

@@ -1,43 +1,75 @@
-"""Global statistics and the labels built on them.
-
-Statistics over a whole frame are computed by one uncorrelated scalar
-subquery (``DataFrame.scalar()``), which Spark runs once and inlines as a
-value.  No window without partition keys is used, so no operator funnels
-every row of its input into one task; the subquery's own aggregate is a
-two-phase aggregate whose final step sees one row per task.
+"""Whole-frame statistics and the labels built on them.
+
+Two ways to put a statistic of the whole frame on every row:
+
+* ``bounded=True`` - a window with no partition keys over the whole frame,
+  sorted by all columns so sums of doubles repeat exactly.  The frame is
+  computed once and its rows meet in one task, so use it only for frames
+  whose size is bounded by a dimension, such as one row per branch (the
+  branch network does not grow with the data).  Every branch report does.
+* ``bounded=False`` (default) - an uncorrelated scalar subquery
+  (``DataFrame.scalar()``) that Spark runs once as a two-phase aggregate and
+  inlines as a value; nothing funnels the frame's rows into one task, so it
+  suits frames of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchlens.functions import truncated_mean
+_P = "__stat_"
 
 
 def global_stats(df: DataFrame, **aggs: Column) -> dict[str, Column]:
-    """Aggregate ``df`` to one row and return each named aggregate as a value column."""
+    """Aggregate ``df`` to one row by a scalar subquery; each named aggregate as a value column."""
     packed = df.agg(F.struct(*[a.alias(k) for k, a in aggs.items()]).alias("s")).scalar()
     return {k: packed.getField(k) for k in aggs}
 
 
-def mean_and_sd(df: DataFrame, value: str, integer_mean: bool = False) -> dict[str, Column]:
-    """Mean and sample standard deviation of ``value`` (NULL sd for a single row).
+def attach_stats(df: DataFrame, bounded: bool = False, **aggs: Column) -> DataFrame:
+    """Add each named whole-frame aggregate (a single aggregate function) as a column."""
+    if bounded:
+        # Sorting the small frame first fixes the order in which floating-point
+        # values are summed, so results repeat exactly from run to run.
+        whole = Window.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing
+        )
+        for name, agg in aggs.items():
+            df = df.withColumn(name, agg.over(whole))
+        return df
+    values = global_stats(df, **aggs)
+    for name, value in values.items():
+        df = df.withColumn(name, value)
+    return df
+
+
+def _with_mean_sd(df: DataFrame, value: str, integer_mean: bool, bounded: bool) -> DataFrame:
+    x = F.col(value).cast("double")
+    if integer_mean:
+        df = attach_stats(df, bounded, **{f"{_P}sum": F.sum(F.col(value)), f"{_P}n": F.count(F.col(value)), f"{_P}sd": F.stddev_samp(x)})
+        mean = F.when(F.col(f"{_P}n") > 0, F.expr(f"`{_P}sum` div `{_P}n`")).cast("double")
+    else:
+        df = attach_stats(df, bounded, **{f"{_P}avg": F.avg(x), f"{_P}sd": F.stddev_samp(x)})
+        mean = F.col(f"{_P}avg")
+    return df.withColumn(f"{_P}mean", mean)
+
+
+def _drop_stats(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(_P)])
+
+
+def z_score(df: DataFrame, value: str, out: str | None = None, integer_mean: bool = False, bounded: bool = False) -> DataFrame:
+    """Add ``(value - mean) / sample sd``; NULL when the sd is 0 or undefined (a single row).
 
     ``integer_mean=True`` truncates the mean of an integral column toward zero,
     as integer ``AVG`` does in SQL Server; the sd is never truncated.
     """
-    mean = truncated_mean(value).cast("double") if integer_mean else F.avg(F.col(value).cast("double"))
-    return global_stats(df, mean=mean, sd=F.stddev_samp(F.col(value).cast("double")))
-
-
-def z_score(df: DataFrame, value: str, out: str | None = None, integer_mean: bool = False) -> DataFrame:
-    """Add ``(value - mean) / sample sd``; NULL when the sd is 0 or undefined."""
-    st = mean_and_sd(df, value, integer_mean)
-    z = F.try_divide(F.col(value).cast("double") - st["mean"], st["sd"])
-    return df.withColumn(out or f"z_{value}", z)
+    stats = _with_mean_sd(df, value, integer_mean, bounded)
+    z = F.try_divide(F.col(value).cast("double") - F.col(f"{_P}mean"), F.col(f"{_P}sd"))
+    return _drop_stats(stats.withColumn(out or f"z_{value}", z))
 
 
 def sigma_band(
@@ -48,6 +80,7 @@ def sigma_band(
     out: str = "band",
     mean_col: str | None = None,
     sd_col: str | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Label rows strictly above ``mean + k*sd``, strictly below ``mean - k*sd``, or within.
 
@@ -55,45 +88,60 @@ def sigma_band(
     sd is NULL and the row is ``within``.
     """
     above, within, below = labels
-    st = mean_and_sd(df, value)
-    mean, sd = st["mean"], st["sd"]
-    x = F.col(value)
+    stats = _with_mean_sd(df, value, False, bounded)
+    mean, sd, x = F.col(f"{_P}mean"), F.col(f"{_P}sd"), F.col(value)
     band = F.when(x > mean + F.lit(k) * sd, above).when(x < mean - F.lit(k) * sd, below).otherwise(within)
-    out_df = df
+    stats = stats.withColumn(out, band)
     if mean_col:
-        out_df = out_df.withColumn(mean_col, mean)
+        stats = stats.withColumn(mean_col, mean)
     if sd_col:
-        out_df = out_df.withColumn(sd_col, sd)
-    return out_df.withColumn(out, band)
+        stats = stats.withColumn(sd_col, sd)
+    return _drop_stats(stats)
 
 
-def mean_quadrant(df: DataFrame, x: str, y: str, out: str = "quadrant", x_name: str | None = None, y_name: str | None = None) -> DataFrame:
+def mean_quadrant(
+    df: DataFrame,
+    x: str,
+    y: str,
+    out: str = "quadrant",
+    x_name: str | None = None,
+    y_name: str | None = None,
+    bounded: bool = False,
+) -> DataFrame:
     """Place rows in one of four quadrants by their side of the two column means.
 
     A value strictly above its mean is ``high``, otherwise ``low``; the label is
     ``<x level>_<x name>_<y level>_<y name>`` and NULL when either value is NULL.
     """
-    st = global_stats(df, mx=F.avg(F.col(x).cast("double")), my=F.avg(F.col(y).cast("double")))
+    stats = attach_stats(df, bounded, **{f"{_P}mx": F.avg(F.col(x).cast("double")), f"{_P}my": F.avg(F.col(y).cast("double"))})
 
-    def level(c: str, m: Column) -> Column:
-        return F.when(F.col(c).isNull(), None).when(F.col(c) > m, "high").otherwise("low")
+    def level(c: str, m: str) -> Column:
+        return F.when(F.col(c).isNull(), None).when(F.col(c) > F.col(m), "high").otherwise("low")
 
-    lx, ly = level(x, st["mx"]), level(y, st["my"])
-    return df.withColumn(out, F.concat(lx, F.lit(f"_{x_name or x}_"), ly, F.lit(f"_{y_name or y}")))
+    label = F.concat(level(x, f"{_P}mx"), F.lit(f"_{x_name or x}_"), level(y, f"{_P}my"), F.lit(f"_{y_name or y}"))
+    return _drop_stats(stats.withColumn(out, label))
 
 
-def below_percentile(df: DataFrame, value: str, p: float, out: str = "percentile", approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+def below_percentile(
+    df: DataFrame,
+    value: str,
+    p: float,
+    out: str = "percentile",
+    approximate: bool = False,
+    accuracy: int = 10000,
+    bounded: bool = False,
+) -> DataFrame:
     """Rows whose ``value`` is strictly below the ``p`` percentile of its non-NULL values.
 
     The exact percentile interpolates linearly between order statistics
-    (continuous percentile).  ``approximate=True`` uses Spark's
-    Greenwald-Khanna sketch, which returns one of the values and whose rank
-    error is at most ``1/accuracy`` of the row count.
+    (continuous percentile) and holds the values in memory; ``approximate=True``
+    uses Spark's Greenwald-Khanna sketch instead, which returns one of the
+    values with a rank error of at most ``1/accuracy`` of the row count and
+    needs memory independent of the population.
     """
     x = F.col(value).cast("double")
     agg = F.percentile_approx(x, p, accuracy) if approximate else F.percentile(x, p)
-    pct = global_stats(df.where(F.col(value).isNotNull()), p=agg)["p"]
-    return df.withColumn(out, pct).where(F.col(value) < F.col(out))
+    return attach_stats(df, bounded, **{out: agg}).where(F.col(value) < F.col(out))
 
 
 def below_global_mean(df: DataFrame, value: str, baseline: Column) -> DataFrame:

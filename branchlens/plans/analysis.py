@@ -66,7 +66,7 @@ def below_average_satisfaction_truncated(t: BankTables) -> DataFrame:
 def tenure_default_quadrants(t: BankTables, as_of: dt.date = M.DEFAULT_AS_OF) -> DataFrame:
     """Each branch's quadrant of tenure against rounded default rate, relative to their means."""
     joined = R._tenure_and_rate(t, as_of)
-    placed = mean_quadrant(joined, "tenure_years", "default_rate", out="quadrant", x_name="tenure", y_name="default")
+    placed = mean_quadrant(joined, "tenure_years", "default_rate", out="quadrant", x_name="tenure", y_name="default", bounded=True)
     return placed.select("branch_id", "tenure_years", "default_rate", "quadrant")
 
 

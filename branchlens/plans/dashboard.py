@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchlens.functions import exact_mean, is_active_status, label, percent
-from branchlens.operators import global_stats
+from branchlens.operators import attach_stats
 from branchlens.plans import metrics as M
 from branchlens.plans import reports as R
 from branchlens.sources import BankTables
@@ -52,20 +52,20 @@ def dash_account_distribution(t: BankTables) -> DataFrame:
     per_branch = t.accounts.groupBy("branch_id").agg(
         F.count(F.lit(1)).alias("account_count"), F.sum("balance").alias("_balance")
     )
-    totals = global_stats(per_branch, rows=F.sum("account_count"), balance=F.sum("_balance"))
-    return per_branch.select(
+    totals = attach_stats(per_branch, True, _rows=F.sum("account_count"), _total=F.sum("_balance"))
+    return totals.select(
         "branch_id",
         "account_count",
-        percent("account_count", totals["rows"]).alias("account_share_pct"),
-        percent("_balance", totals["balance"]).alias("balance_share_pct"),
+        percent("account_count", "_rows").alias("account_share_pct"),
+        percent("_balance", "_total").alias("balance_share_pct"),
     )
 
 
 def dash_employees_by_branch(t: BankTables) -> DataFrame:
     """Headcount of each employee branch and its percent of all employees."""
     per_branch = t.employees.groupBy("branch_id").agg(F.count(F.lit(1)).alias("employee_count"))
-    total = global_stats(per_branch, n=F.sum("employee_count"))["n"]
-    return per_branch.withColumn("employee_share_pct", percent("employee_count", total))
+    totals = attach_stats(per_branch, True, _n=F.sum("employee_count"))
+    return totals.select("branch_id", "employee_count", percent("employee_count", "_n").alias("employee_share_pct"))
 
 
 def dash_accounts_per_branch(t: BankTables) -> DataFrame:
@@ -99,13 +99,12 @@ def dash_workload_ranking(t: BankTables) -> DataFrame:
     The rank is a window over one row per branch; the branch network does not
     grow with the data, so the single ordered partition stays small.
     """
-    ape = M.accounts_per_employee(t)
-    mean = global_stats(ape, m=F.avg("accounts_per_employee"))["m"]
+    ape = attach_stats(M.accounts_per_employee(t), True, _mean=F.avg("accounts_per_employee"))
     rank = F.rank().over(Window.orderBy(F.col("accounts_per_employee").desc_nulls_last()))
     return ape.select(
         "branch_id",
         "accounts_per_employee",
-        (F.col("accounts_per_employee") - mean).alias("gap_to_mean"),
+        (F.col("accounts_per_employee") - F.col("_mean")).alias("gap_to_mean"),
         rank.alias("workload_rank"),
     )
 
@@ -116,15 +115,11 @@ def dash_tenure_vs_default(t: BankTables, as_of: dt.date = M.DEFAULT_AS_OF) -> D
     The correlation is NULL with fewer than two complete points or no variance.
     """
     points = R.tenure_default_signal(t, as_of).select("branch_id", "tenure_years", "default_rate")
-    both = points.where(F.col("tenure_years").isNotNull() & F.col("default_rate").isNotNull())
-    st = global_stats(
-        both,
-        cov=F.covar_samp("tenure_years", "default_rate"),
-        sx=F.stddev_samp("tenure_years"),
-        sy=F.stddev_samp("default_rate"),
-    )
-    corr = F.try_divide(st["cov"], st["sx"] * st["sy"])
-    return points.withColumn("correlation", corr)
+    both = F.col("tenure_years").isNotNull() & F.col("default_rate").isNotNull()
+    x, y = F.when(both, F.col("tenure_years")), F.when(both, F.col("default_rate"))
+    st = attach_stats(points, True, _cov=F.covar_samp(x, y), _sx=F.stddev_samp(x), _sy=F.stddev_samp(y))
+    corr = F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
+    return st.select("branch_id", "tenure_years", "default_rate", corr.alias("correlation"))
 
 
 def dash_role_distribution(t: BankTables) -> DataFrame:
@@ -134,9 +129,9 @@ def dash_role_distribution(t: BankTables) -> DataFrame:
         F.count(F.lit(1)).alias("employee_count"),
         exact_mean("salary").alias("avg_salary"),
     )
-    total = global_stats(per_role, n=F.sum("employee_count"))["n"]
-    return per_role.select(
-        "role", "employee_count", percent("employee_count", total).alias("employee_share_pct"), "avg_salary"
+    totals = attach_stats(per_role, True, _n=F.sum("employee_count"))
+    return totals.select(
+        "role", "employee_count", percent("employee_count", "_n").alias("employee_share_pct"), "avg_salary"
     )
 
 

@@ -247,19 +247,19 @@ def branch_scorecard(t: BankTables) -> DataFrame:
 
     Each measure is standardized over its own groups (the NULL branch
     included) before the joins, so a branch missing from one measure still
-    shapes the others' means and deviations.
+    shapes the others' means and deviations.  Every measure has one row per
+    branch, so its statistics are windows over that small frame and each fact
+    table is read once.
     """
-    accounts = z_score(branch_account_count(t), "account_count", "z_accounts", integer_mean=True)
-    loans = z_score(branch_loan_total(t), "loan_total", "z_loans")
-    satisfaction = z_score(branch_satisfaction(t), "avg_satisfaction", "z_satisfaction")
-    default = z_score(
-        t.loans.groupBy("branch_id").agg(
-            percent(F.count_if(is_bad_status()), F.count("loan_id")).alias("bad_pct")
-        ),
-        "bad_pct",
-        "z_default",
+    accounts = z_score(branch_account_count(t), "account_count", "z_accounts", integer_mean=True, bounded=True)
+    lending = t.loans.groupBy("branch_id").agg(
+        F.sum("loan_amount").cast(TOTAL).alias("loan_total"),
+        percent(F.count_if(is_bad_status()), F.count("loan_id")).alias("bad_pct"),
     )
-    fraud = z_score(branch_fraud_rate(t), "fraud_rate", "z_fraud")
+    lending = z_score(z_score(lending, "loan_total", "z_loans", bounded=True), "bad_pct", "z_default", bounded=True)
+    loans, default = lending, lending
+    satisfaction = z_score(branch_satisfaction(t), "avg_satisfaction", "z_satisfaction", bounded=True)
+    fraud = z_score(branch_fraud_rate(t), "fraud_rate", "z_fraud", bounded=True)
     parts = [
         (accounts, "z_accounts", 1),
         (loans, "z_loans", 1),

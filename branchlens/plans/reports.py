@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.functions import exact_mean, is_bad_status, label, percent, round2, truncated_mean
+from branchlens.functions import exact_mean, is_bad_status, label, percent, round2
 from branchlens.operators import (
+    attach_stats,
     below_percentile,
     best_per_group,
     global_stats,
@@ -106,12 +107,15 @@ def below_average_satisfaction(t: BankTables, integer_avg: bool = False) -> Data
     do in SQL Server.
     """
     per_branch = _satisfaction_by_most_used_branch(t)
+    # The company mean comes from the same per-customer sums, which cover every
+    # ticket (also of customers without accounts), so tickets are read once.
+    tickets = M._tickets_per_customer(t)
     if integer_avg:
         mean = F.when(F.col("_scored") > 0, F.expr("_score_sum div _scored")).cast("int")
-        company = global_stats(t.support_tickets, m=truncated_mean("satisfaction_score"))["m"]
+        company = global_stats(tickets, m=F.expr("CASE WHEN sum(_scored) > 0 THEN sum(_score_sum) div sum(_scored) END"))["m"]
     else:
         mean = F.try_divide(F.col("_score_sum").cast("double"), F.col("_scored").cast("double"))
-        company = global_stats(t.support_tickets, m=exact_mean("satisfaction_score"))["m"]
+        company = global_stats(tickets, m=F.try_divide(F.sum("_score_sum").cast("double"), F.sum("_scored").cast("double")))["m"]
     return per_branch.select("branch_id", mean.alias("avg_satisfaction")).where(F.col("avg_satisfaction") < company)
 
 
@@ -125,6 +129,7 @@ def staffing_status(t: BankTables, k: float = 1.0) -> DataFrame:
         out="status",
         mean_col="mean_ratio",
         sd_col="stddev_ratio",
+        bounded=True,
     )
     return banded.select("branch_id", "accounts_per_employee", "mean_ratio", "stddev_ratio", "status")
 
@@ -165,12 +170,11 @@ def same_city_default_gap(t: BankTables) -> DataFrame:
 
 def tenure_default_signal(t: BankTables, as_of: dt.date = M.DEFAULT_AS_OF) -> DataFrame:
     """Label branches by staff tenure and rounded default rate against their means over the joined branches."""
-    joined = _tenure_and_rate(t, as_of)
-    st = global_stats(joined, mt=F.avg("tenure_years"), mr=F.avg("default_rate"))
-    tenure, rate = F.col("tenure_years"), F.col("default_rate")
+    joined = attach_stats(_tenure_and_rate(t, as_of), True, _mt=F.avg("tenure_years"), _mr=F.avg("default_rate"))
+    tenure, rate, mt, mr = F.col("tenure_years"), F.col("default_rate"), F.col("_mt"), F.col("_mr")
     signal = (
-        F.when((tenure > st["mt"]) & (rate < st["mr"]), "Hypothesis Holds")
-        .when((tenure < st["mt"]) & (rate >= st["mr"]), "Hypothesis Fails")
+        F.when((tenure > mt) & (rate < mr), "Hypothesis Holds")
+        .when((tenure < mt) & (rate >= mr), "Hypothesis Fails")
         .otherwise("Low tenure branch")
     )
     return joined.withColumn("signal", signal).select("branch_id", "employee_count", "tenure_years", "default_rate", "signal")
@@ -194,12 +198,12 @@ def peak_transaction_month(t: BankTables) -> DataFrame:
 def composite_branch_score(t: BankTables, n: int = 10) -> DataFrame:
     """The ``n`` best and ``n`` worst composite scores (ties cut by the lower branch id)."""
     scored = M.branch_scorecard(t)
-    return top_and_bottom(scored, "final_score", n, [F.col("branch_id").asc()]).select("branch_id", "final_score")
+    return top_and_bottom(scored, "final_score", n, [F.col("branch_id").asc()], bounded=True).select("branch_id", "final_score")
 
 
 def loan_officer_shortfall(t: BankTables, p: float = 0.25) -> DataFrame:
     """Branches whose loan officers per 100 active loans are strictly below the exact ``p`` percentile."""
-    below = below_percentile(M.loan_officer_coverage(t), "officers_per_100_loans", p, out="p25")
+    below = below_percentile(M.loan_officer_coverage(t), "officers_per_100_loans", p, out="p25", bounded=True)
     return below.select("branch_id", "officers_per_100_loans", "p25")
 
 
