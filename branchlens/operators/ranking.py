@@ -36,6 +36,25 @@ def best_per_group(
     return out if rank_col else out.drop(name)
 
 
+def first_per_group(df: DataFrame, by: Sequence[str], keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """The row with the smallest ``keys`` (ascending, NULLs first) in each group, as an aggregate.
+
+    Computed as ``min`` over a struct of the keys and the payload, which Spark
+    aggregates partially before the shuffle: a group holding a third of all
+    rows reaches the final aggregate as one row per task, never as one huge
+    window partition.  Put a unique column last in ``keys`` for a
+    deterministic choice.
+    """
+    fields = []
+    for i, k in enumerate(keys):
+        fields += [F.col(k).isNotNull().alias(f"_k{i}_known"), F.col(k).alias(f"_k{i}")]
+    fields += [F.col(c).alias(f"_p_{c}") for c in payload]
+    best = df.groupBy(*by).agg(F.min(F.struct(*fields)).alias("_best"))
+    out = [F.col(f"_best._k{i}").alias(k) for i, k in enumerate(keys)]
+    out += [F.col(f"_best._p_{c}").alias(c) for c in payload if c not in keys]
+    return best.select(*by, *out)
+
+
 def top_k(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows under ``order``; ties at the cut are broken by ``order`` alone."""
     return df.orderBy(*order).limit(n)

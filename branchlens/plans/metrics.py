@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchlens.functions import exact_mean, is_active_status, is_bad_status, is_loan_officer, percent
-from branchlens.operators import best_per_group, dominant_value, running_total, signed_composite, z_score
+from branchlens.operators import dominant_value, first_per_group, running_total, signed_composite, z_score
 from branchlens.sources import BankTables
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -147,9 +147,7 @@ def customer_most_used_branch(t: BankTables) -> DataFrame:
 def customer_primary_account(t: BankTables) -> DataFrame:
     """Earliest-opened account (a NULL date first, then the lower id) of each known customer."""
     accounts = t.accounts.join(t.customers.select("customer_id"), "customer_id", "left_semi")
-    best = best_per_group(
-        accounts, ["customer_id"], [F.col("open_date").asc_nulls_first(), F.col("account_id").asc()]
-    )
+    best = first_per_group(accounts, ["customer_id"], ["open_date", "account_id"], ["branch_id"])
     return best.select("customer_id", "account_id", "branch_id", "open_date")
 
 

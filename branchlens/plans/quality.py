@@ -9,6 +9,12 @@ Checks per table:
 * ``out_of_range`` - a satisfaction score outside 1..5 or a fraud flag other
   than 0 and 1 (NULL passes).
 
+Dangling references are found among the distinct reference values first (a
+partial aggregate, then an anti-join with the parent ids); only that set of
+missing values, usually tiny and broadcast by adaptive execution once its
+size is known, is joined back to the rows, so a fact table is never shuffled
+against its parent table.
+
 Every flag is a function of the row's own values, so identical rows carry
 identical flags.  The job therefore groups each table by all of its columns
 plus the flags once (a partial aggregate before the shuffle collapses even a
@@ -57,10 +63,17 @@ def flag_rows(t: BankTables, table: str) -> DataFrame:
     for i, ((child, column), (parent, parent_id)) in enumerate(
         (k, v) for k, v in schemas.REFERENCES.items() if k[0] == table
     ):
-        hit = f"_hit{i}"
-        parents = t.table(parent).select(F.col(parent_id).alias(f"_pk{i}")).where(F.col(f"_pk{i}").isNotNull()).distinct()
-        df = df.join(parents.withColumn(hit, F.lit(True)), df[column] == parents[f"_pk{i}"], "left").drop(f"_pk{i}")
-        dangling = dangling | (F.col(column).isNotNull() & F.col(hit).isNull())
+        hit, value = f"_hit{i}", f"_ref{i}"
+        parents = t.table(parent).select(F.col(parent_id).alias(value))
+        missing = (
+            df.select(F.col(column).alias(value))
+            .where(F.col(value).isNotNull())
+            .distinct()
+            .join(parents, value, "left_anti")
+            .withColumn(hit, F.lit(True))
+        )
+        df = df.join(missing, df[column] == missing[value], "left").drop(value)
+        dangling = dangling | F.col(hit).isNotNull()
     df = df.withColumn("_dangling", dangling)
     if table in RANGE_RULES:
         column, allowed = RANGE_RULES[table]
@@ -119,14 +132,15 @@ def validate_tables(
     of a repeated row passes the repetition check).  The input tables are only read.
     """
     names = list(tables)
-    counts, quarantined = [], []
+    warehouse.write_all({f"_checked_{table}": distinct_rows_with_flags(t, table) for table in names})
+    passing = ~(F.col("_null_key") | F.col("_dangling") | F.col("_out_of_range"))
+    counts, quarantined, clean = [], [], {}
     for table in names:
         columns = t.table(table).columns
-        warehouse.write(f"_checked_{table}", distinct_rows_with_flags(t, table))
         grouped = warehouse.read(f"_checked_{table}")
-        passing = ~(F.col("_null_key") | F.col("_dangling") | F.col("_out_of_range"))
-        warehouse.write(f"clean_{table}", grouped.where(passing).select(*columns))
+        clean[f"clean_{table}"] = grouped.where(passing).select(*columns)
         counts.append(_check_counts(grouped, table))
         quarantined.append(_quarantine(grouped, table, columns))
-    warehouse.write("quarantine", reduce(DataFrame.unionByName, quarantined))
+    clean["quarantine"] = reduce(DataFrame.unionByName, quarantined)
+    warehouse.write_all(clean)
     return reduce(DataFrame.unionByName, counts)

@@ -14,10 +14,15 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 _COMMITS = "_commits"
+# Independent tables are written by concurrent Spark jobs, so small jobs
+# overlap instead of leaving executors idle between them.
+PARALLEL_WRITES = 4
 _SEP = "__"
 
 
@@ -93,6 +98,16 @@ class Warehouse:
         self._fs(marker).create(marker, False).close()
         return version
 
+    def write_all(self, frames: Mapping[str, DataFrame], workers: int = PARALLEL_WRITES) -> None:
+        """Store each frame under its name, several at a time; re-raises the first failure.
+
+        Each table is committed on its own, so after a failure the tables that
+        were written hold their new version and the others keep the previous one.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+            for future in [pool.submit(self.write, name, df) for name, df in frames.items()]:
+                future.result()
+
     def read(self, name: str) -> DataFrame:
         """The newest committed version of ``name``."""
         return self.spark.read.parquet(self.current_path(name))
