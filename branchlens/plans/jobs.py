@@ -57,6 +57,11 @@ def steepest_opening_decline(spark, data_dir): return R.steepest_opening_decline
 
 # Metrics ---------------------------------------------------------------------
 def branch_balance(spark, data_dir): return M.branch_balance(_t(spark, data_dir))
+def branch_account_count(spark, data_dir): return M.branch_account_count(_t(spark, data_dir))
+def branch_headcount(spark, data_dir): return M.branch_headcount(_t(spark, data_dir))
+def role_payroll(spark, data_dir): return M.role_payroll(_t(spark, data_dir))
+def branch_payroll(spark, data_dir): return M.branch_payroll(_t(spark, data_dir))
+def branch_loan_total(spark, data_dir): return M.branch_loan_total(_t(spark, data_dir))
 def accounts_per_employee(spark, data_dir): return M.accounts_per_employee(_t(spark, data_dir))
 def branch_tenure(spark, data_dir): return M.branch_tenure(_t(spark, data_dir))
 def branch_default_rate(spark, data_dir): return M.branch_default_rate(_t(spark, data_dir))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.functions import exact_mean, is_active_status, is_bad_status, is_loan_officer, percent
+from branchlens.functions import exact_mean, is_active_status, is_bad_status, is_loan_officer, label, percent
 from branchlens.operators import dominant_value, first_per_group, running_total, signed_composite, z_score
 from branchlens.sources import BankTables
 
@@ -61,6 +61,22 @@ def accounts_per_employee(t: BankTables) -> DataFrame:
     )
 
 
+def role_payroll(t: BankTables) -> DataFrame:
+    """Mean salary and salary spend per known branch and role (roles matched ignoring case and trailing blanks)."""
+    staff = t.employees.join(_known_branch_ids(t), "branch_id", "left_semi")
+    return staff.groupBy("branch_id", label("role").alias("_role")).agg(
+        F.min(F.rtrim("role")).alias("role"),
+        exact_mean("salary").alias("avg_salary"),
+        F.sum("salary").cast(TOTAL).alias("role_salary_spend"),
+    ).drop("_role")
+
+
+def branch_payroll(t: BankTables) -> DataFrame:
+    """Total salary spend per known branch with staff."""
+    staff = t.employees.join(_known_branch_ids(t), "branch_id", "left_semi")
+    return staff.groupBy("branch_id").agg(F.sum("salary").cast(TOTAL).alias("total_salary_spend"))
+
+
 def branch_tenure(t: BankTables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Headcount and mean years since hire (365.25-day years) per employee branch as of ``as_of``."""
     days = F.datediff(F.lit(as_of), F.col("hire_date"))
