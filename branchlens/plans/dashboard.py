@@ -184,14 +184,19 @@ def dash_performance_ranking(t: BankTables) -> DataFrame:
 
 def dash_risk_indicators(t: BankTables) -> DataFrame:
     """Default rate, fraud rate, satisfaction and composite score side by side for every known branch."""
+    fraud = M.branch_fraud_rate(t).select("branch_id", "fraud_rate")
+    satisfaction = M.branch_satisfaction(t).select("branch_id", "avg_satisfaction")
     out = t.branches.select("branch_id")
     for frame, col in (
         (M.branch_default_rate(t), "default_rate"),
-        (M.branch_fraud_rate(t), "fraud_rate"),
-        (M.branch_satisfaction(t), "avg_satisfaction"),
-        (M.branch_scorecard(t), "final_score"),
+        (fraud, "fraud_rate"),
+        (satisfaction, "avg_satisfaction"),
+        (M.branch_scorecard(t, satisfaction, fraud), "final_score"),
     ):
-        out = out.join(frame.where(F.col("branch_id").isNotNull()).select("branch_id", col), "branch_id", "left")
+        # An equi-join never matches the NULL branch, and leaving the frames
+        # unfiltered keeps them identical to the scorecard's inputs, so Spark
+        # reuses one exchange for both instead of reading the feed twice.
+        out = out.join(frame.select("branch_id", col), "branch_id", "left")
     return out
 
 

@@ -256,14 +256,18 @@ def monthly_account_openings(t: BankTables) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("openings"))
 
 
-def branch_scorecard(t: BankTables) -> DataFrame:
+def branch_scorecard(
+    t: BankTables, satisfaction: DataFrame | None = None, fraud: DataFrame | None = None
+) -> DataFrame:
     """Five z-scored branch measures and their signed sum, for branches having all five.
 
     Each measure is standardized over its own groups (the NULL branch
     included) before the joins, so a branch missing from one measure still
     shapes the others' means and deviations.  Every measure has one row per
     branch, so its statistics are windows over that small frame and each fact
-    table is read once.
+    table is read once.  A caller that also shows the raw satisfaction or fraud
+    figures can pass the frames of :func:`branch_satisfaction` and
+    :func:`branch_fraud_rate` it already uses, so both uses share one plan.
     """
     accounts = z_score(branch_account_count(t), "account_count", "z_accounts", integer_mean=True, bounded=True)
     lending = t.loans.groupBy("branch_id").agg(
@@ -272,8 +276,8 @@ def branch_scorecard(t: BankTables) -> DataFrame:
     )
     lending = z_score(z_score(lending, "loan_total", "z_loans", bounded=True), "bad_pct", "z_default", bounded=True)
     loans, default = lending, lending
-    satisfaction = z_score(branch_satisfaction(t), "avg_satisfaction", "z_satisfaction", bounded=True)
-    fraud = z_score(branch_fraud_rate(t), "fraud_rate", "z_fraud", bounded=True)
+    satisfaction = z_score(satisfaction if satisfaction is not None else branch_satisfaction(t), "avg_satisfaction", "z_satisfaction", bounded=True)
+    fraud = z_score(fraud if fraud is not None else branch_fraud_rate(t), "fraud_rate", "z_fraud", bounded=True)
     parts = [
         (accounts, "z_accounts", 1),
         (loans, "z_loans", 1),
