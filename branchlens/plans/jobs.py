@@ -35,9 +35,9 @@ def _area(spark: SparkSession, data_dir: str, purpose: str) -> str:
     return f"{warehouse_dir(spark)}/{purpose}-{digest}"
 
 
-def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse that stores tables loaded from ``data_dir`` and results computed from them."""
-    return Warehouse(spark, _area(spark, data_dir, "bank"))
+def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse that stores tables loaded from ``source_dir`` and results computed from them."""
+    return Warehouse(spark, _area(spark, source_dir, "bank"))
 
 
 # Reports ---------------------------------------------------------------------
