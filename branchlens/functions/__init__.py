@@ -1,6 +1,7 @@
 """Column expressions shared by the reports."""
 
 from branchlens.functions.columns import (
+    PAYMENT_STATUSES,
     exact_mean,
     is_active_status,
     is_bad_status,
@@ -12,6 +13,7 @@ from branchlens.functions.columns import (
 )
 
 __all__ = [
+    "PAYMENT_STATUSES",
     "exact_mean",
     "is_active_status",
     "is_bad_status",

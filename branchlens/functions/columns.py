@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Loan statuses that count as bad debt, in normalized form.
 BAD_STATUSES = ("defaulted", "written off")
 ACTIVE_STATUS = "active"
+# Repayment statuses of loan payments, in normalized form.
+PAYMENT_STATUSES = ("paid", "late", "bounced", "partial")
 LOAN_OFFICER_ROLE = "loan officer"
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.functions import exact_mean, is_active_status, is_bad_status, is_loan_officer, label, percent
+from branchlens.functions import PAYMENT_STATUSES, exact_mean, is_active_status, is_bad_status, is_loan_officer, label, percent
 from branchlens.operators import dominant_value, first_per_group, running_total, signed_composite, z_score
 from branchlens.sources import BankTables
 
@@ -106,6 +106,40 @@ def branch_loan_total(t: BankTables) -> DataFrame:
     return t.loans.groupBy("branch_id").agg(F.sum("loan_amount").cast(TOTAL).alias("loan_total"))
 
 
+def repayments_per_loan(loan_payments: DataFrame) -> DataFrame:
+    """Payment rows, rows with a status, rows of each repayment status and amount per ``loan_id``."""
+    return loan_payments.groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("payment_count"),
+        F.count("payment_status").alias("status_count"),
+        *[F.count_if(label("payment_status") == s).alias(s) for s in PAYMENT_STATUSES],
+        F.sum("amount").alias("amount_repaid"),
+    )
+
+
+def loan_repayment_mix(t: BankTables) -> DataFrame:
+    """Repayments per ``loans.branch_id`` by payment status, with each status's share in percent.
+
+    Payments are first reduced to one row per loan, so a loan with very many
+    payments is a single row when joined to ``loans``; payments of loans that
+    ``loans`` does not know, or that carry no loan, form the NULL branch.
+    Statuses match ignoring case and trailing blanks; each share is over the
+    payments that carry a status.
+    """
+    per_loan = repayments_per_loan(t.loan_payments)
+    counts = ["payment_count", "status_count", *PAYMENT_STATUSES]
+    per_branch = (
+        per_loan.join(t.loans.select("loan_id", "branch_id"), "loan_id", "left")
+        .groupBy("branch_id")
+        .agg(*[F.sum(c).alias(c) for c in counts], F.sum("amount_repaid").cast(TOTAL).alias("amount_repaid"))
+    )
+    return per_branch.select(
+        "branch_id",
+        *counts,
+        "amount_repaid",
+        *[percent(s, "status_count").alias(f"{s}_share") for s in PAYMENT_STATUSES],
+    )
+
+
 def _known_branch_loans(t: BankTables) -> DataFrame:
     return t.loans.join(_known_branch_ids(t), "branch_id", "left_semi")
 

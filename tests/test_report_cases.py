@@ -357,3 +357,34 @@ def test_results_do_not_depend_on_partitioning(spark):
     spread = {n: t.table(n).repartition(7) for n in ("branches", "employees", "accounts")}
     again = rows(R.staffing_status(BankTables.of(spark, **spread)), "branch_id", "status")
     assert base == again
+
+
+def test_loan_repayment_mix_rolls_payments_up_to_loan_branches(spark):
+    loans = [
+        {"loan_id": 1, "branch_id": 1},
+        {"loan_id": 2, "branch_id": 1},
+        {"loan_id": 3, "branch_id": 2},
+        {"loan_id": 4, "branch_id": None},
+    ]
+    payments = [
+        {"payment_id": 10, "loan_id": 1, "amount": money(100), "payment_status": "Paid"},
+        {"payment_id": 10, "loan_id": 1, "amount": money(100), "payment_status": "Paid"},
+        {"payment_id": 11, "loan_id": 1, "amount": money(50), "payment_status": "late "},
+        {"payment_id": 12, "loan_id": 2, "amount": None, "payment_status": "BOUNCED"},
+        {"payment_id": 13, "loan_id": 2, "amount": money(5), "payment_status": None},
+        {"payment_id": 14, "loan_id": 3, "amount": money(7), "payment_status": "Partial"},
+        {"payment_id": 15, "loan_id": 3, "amount": money(1), "payment_status": "Refunded"},
+        {"payment_id": 16, "loan_id": 4, "amount": money(2), "payment_status": "Paid"},
+        {"payment_id": 17, "loan_id": 99, "amount": money(3), "payment_status": "Late"},
+        {"payment_id": 18, "loan_id": None, "amount": money(4), "payment_status": "Paid"},
+    ]
+    out = M.loan_repayment_mix(bundle(spark, loans=loans, loan_payments=payments))
+    cols = ("branch_id", "payment_count", "status_count", "paid", "late", "bounced", "partial", "amount_repaid")
+    got = {r["branch_id"]: r for r in out.collect()}
+    assert tuple(got[1][c] for c in cols) == (1, 5, 4, 2, 1, 1, 0, money(255))
+    assert tuple(got[2][c] for c in cols) == (2, 2, 2, 0, 0, 0, 1, money(8))
+    assert tuple(got[None][c] for c in cols) == (None, 3, 3, 2, 1, 0, 0, money(9))
+    assert got[1]["paid_share"] == 50.0 and got[1]["bounced_share"] == 25.0
+    assert got[2]["partial_share"] == 50.0 and got[2]["paid_share"] == 0.0
+    assert math.isclose(got[None]["paid_share"], 200 / 3)
+    assert len(got) == 3
