@@ -179,3 +179,10 @@ def stream_branch_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stream_branch_satisfaction(
         spark, table_path(data_dir, "support_tickets"), _t(spark, data_dir), Warehouse(spark, root), ckpt
     )
+
+
+def stream_loan_repayment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, ckpt = _stream_paths(spark, data_dir, "loan_repayment_mix")
+    return S.stream_loan_repayment_mix(
+        spark, table_path(data_dir, "loan_payments"), _t(spark, data_dir).loans, Warehouse(spark, root), ckpt
+    )

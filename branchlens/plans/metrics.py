@@ -116,30 +116,40 @@ def repayments_per_loan(loan_payments: DataFrame) -> DataFrame:
     )
 
 
-def loan_repayment_mix(t: BankTables) -> DataFrame:
-    """Repayments per ``loans.branch_id`` by payment status, with each status's share in percent.
-
-    Payments are first reduced to one row per loan, so a loan with very many
-    payments is a single row when joined to ``loans``; payments of loans that
-    ``loans`` does not know, or that carry no loan, form the NULL branch.
-    Statuses match ignoring case and trailing blanks; each share is over the
-    payments that carry a status.
-    """
-    per_loan = repayments_per_loan(t.loan_payments)
+def repayments_per_branch(per_loan: DataFrame, loans_to_branch: DataFrame) -> DataFrame:
+    """Roll per-loan repayment counts up to loan branches; unmatched loans form the NULL branch."""
     counts = ["payment_count", "status_count", *PAYMENT_STATUSES]
-    per_branch = (
-        per_loan.join(t.loans.select("loan_id", "branch_id"), "loan_id", "left")
+    return (
+        per_loan.join(loans_to_branch.select("loan_id", "branch_id"), "loan_id", "left")
         .groupBy("branch_id")
         .agg(*[F.sum(c).alias(c) for c in counts], F.sum("amount_repaid").cast(TOTAL).alias("amount_repaid"))
     )
+
+
+def repayment_shares(per_branch: DataFrame) -> DataFrame:
+    """Branch repayment counts with each status's percent of the payments carrying a status."""
     return per_branch.select(
         "branch_id",
-        *counts,
+        "payment_count",
+        "status_count",
+        *PAYMENT_STATUSES,
         "amount_repaid",
         *[percent(s, "status_count").alias(f"{s}_share") for s in PAYMENT_STATUSES],
     )
 
 
+def loan_repayment_mix(t: BankTables) -> DataFrame:
+    """Repayments per ``loans.branch_id`` by payment status, with each status's share in percent.
+
+    Payments are first reduced to one row per loan, so a loan with very many
+    payments is a single row when joined to ``loans``; payments of loans that
+    ``loans`` does not know, or that carry no loan, form the NULL branch.
+    Statuses match ignoring case and trailing blanks; each share is over the
+    payments that carry a status.
+    """
+    return repayment_shares(repayments_per_branch(repayments_per_loan(t.loan_payments), t.loans))
+
+
 def _known_branch_loans(t: BankTables) -> DataFrame:
     return t.loans.join(_known_branch_ids(t), "branch_id", "left_semi")
 

@@ -1,9 +1,10 @@
-"""Structured Streaming jobs over the bank's transaction and ticket feeds."""
+"""Structured Streaming jobs over the bank's transaction, ticket and loan-payment feeds."""
 
 from branchlens.streaming.aggregates import (
     IncrementalTotals,
     stream_branch_fraud_rate,
     stream_branch_satisfaction,
+    stream_loan_repayment_mix,
     stream_monthly_transaction_volume,
 )
 from branchlens.streaming.ingest import feed_stream, ingest_feed, row_fingerprint
@@ -15,5 +16,6 @@ __all__ = [
     "row_fingerprint",
     "stream_branch_fraud_rate",
     "stream_branch_satisfaction",
+    "stream_loan_repayment_mix",
     "stream_monthly_transaction_volume",
 ]

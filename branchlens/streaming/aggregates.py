@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchlens import schemas
-from branchlens.functions import percent
+from branchlens.functions import PAYMENT_STATUSES, percent
 from branchlens.plans import metrics as M
 from branchlens.sources import BankTables, Warehouse
 from branchlens.streaming.ingest import feed_stream
@@ -150,3 +150,31 @@ def stream_branch_satisfaction(
     _run(spark, stream, reduce_batch, totals, checkpoint, available_now)
     mean: Column = F.try_divide(F.col("score_sum").cast("double"), F.col("scored").cast("double"))
     return totals.read().select("branch_id", "ticket_count", mean.alias("avg_satisfaction"))
+
+
+def stream_loan_repayment_mix(
+    spark: SparkSession,
+    source: str,
+    loans: DataFrame,
+    state: Warehouse,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """Per-branch repayments by status over the loan-payment feed, with each status's share.
+
+    ``loans`` is a fixed lookup from loan to branch, stored when the stream
+    starts; payments of loans it does not hold count in the NULL branch.
+    """
+    lookup = _lookup(state, "_loan_branch", lambda: loans.select("loan_id", "branch_id"))
+    counts = ["payment_count", "status_count", *PAYMENT_STATUSES]
+    totals = IncrementalTotals(
+        state, "repayment_counts", {"branch_id": "bigint"}, {**{c: "bigint" for c in counts}, "amount_repaid": M.TOTAL}
+    )
+    stream = feed_stream(spark, source, schemas.schema("loan_payments"), max_files_per_trigger)
+
+    def reduce_batch(batch: DataFrame) -> DataFrame:
+        return M.repayments_per_branch(M.repayments_per_loan(batch), lookup)
+
+    _run(spark, stream, reduce_batch, totals, checkpoint, available_now)
+    return M.repayment_shares(totals.read())

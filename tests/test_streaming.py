@@ -10,7 +10,13 @@ from branchlens import schemas
 from branchlens.plans import metrics as M
 from branchlens.sources import BankTables, Warehouse
 from branchlens.sources.tables import read_parquet_table
-from branchlens.streaming import IncrementalTotals, ingest_feed, stream_branch_fraud_rate, stream_monthly_transaction_volume
+from branchlens.streaming import (
+    IncrementalTotals,
+    ingest_feed,
+    stream_branch_fraud_rate,
+    stream_loan_repayment_mix,
+    stream_monthly_transaction_volume,
+)
 from compare import diff_rows
 from conftest import data_root
 
@@ -75,6 +81,23 @@ def test_fraud_rate_stream_matches_batch(spark, scratch_dir):
     assert not diff_rows([tuple(r) for r in result.collect()], [tuple(r) for r in M.branch_fraud_rate(t).collect()])
 
 
+def test_repayment_mix_stream_equals_batch_after_restart(spark, scratch_dir):
+    staged, inbox = os.path.join(scratch_dir, "staged"), os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    _split_feed(spark, "loan_payments", staged)
+    odd = BankTables.parquet(spark, os.path.join(data_root(), "odd"))
+    state, ckpt = Warehouse(spark, os.path.join(scratch_dir, "state")), os.path.join(scratch_dir, "ckpt")
+    _move(staged, inbox, 0)
+    stream_loan_repayment_mix(spark, inbox, odd.loans, state, ckpt)
+    _move(staged, inbox, 1)
+    _move(staged, inbox, 2)
+    result = stream_loan_repayment_mix(spark, inbox, odd.loans, state, ckpt, max_files_per_trigger=1)
+    fed = BankTables.of(spark, loans=odd.loans, loan_payments=spark.read.parquet(inbox))
+    expected = M.loan_repayment_mix(fed)
+    assert result.columns == expected.columns
+    assert not diff_rows([tuple(r) for r in result.collect()], [tuple(r) for r in expected.collect()])
+
+
 def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
     totals = IncrementalTotals(Warehouse(spark, scratch_dir), "sums", {"k": "bigint"}, {"n": "bigint"})
     batch = spark.createDataFrame([(1, 2), (None, 3)], "k long, n long")
