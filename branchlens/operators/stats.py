@@ -3,7 +3,8 @@
 Two ways to put a statistic of the whole frame on every row:
 
 * ``bounded=True`` - a window with no partition keys over the whole frame,
-  sorted by all columns so sums of doubles repeat exactly.  The frame is
+  sorted by all columns (or by ``order``, columns unique in the frame) so
+  sums of doubles repeat exactly.  The frame is
   computed once and its rows meet in one task, so use it only for frames
   whose size is bounded by a dimension, such as one row per branch (the
   branch network does not grow with the data).  Every branch report does.
@@ -29,12 +30,19 @@ def global_stats(df: DataFrame, **aggs: Column) -> dict[str, Column]:
     return {k: packed.getField(k) for k in aggs}
 
 
-def attach_stats(df: DataFrame, bounded: bool = False, **aggs: Column) -> DataFrame:
-    """Add each named whole-frame aggregate (a single aggregate function) as a column."""
+def attach_stats(df: DataFrame, bounded: bool = False, order: Sequence[str] | None = None, **aggs: Column) -> DataFrame:
+    """Add each named whole-frame aggregate (a single aggregate function) as a column.
+
+    ``order`` names columns unique in ``df`` to sort the bounded window by;
+    sorting by them alone leaves the frame's other columns free to be pruned,
+    so two plans over the same frame that read different columns of it stay
+    identical below the window and Spark can share their exchanges.
+    """
     if bounded:
         # Sorting the small frame first fixes the order in which floating-point
         # values are summed, so results repeat exactly from run to run.
-        whole = Window.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).rowsBetween(
+        keys = list(order) if order else df.columns
+        whole = Window.orderBy(*[F.col(c).asc_nulls_first() for c in keys]).rowsBetween(
             Window.unboundedPreceding, Window.unboundedFollowing
         )
         for name, agg in aggs.items():
@@ -46,13 +54,13 @@ def attach_stats(df: DataFrame, bounded: bool = False, **aggs: Column) -> DataFr
     return df
 
 
-def _with_mean_sd(df: DataFrame, value: str, integer_mean: bool, bounded: bool) -> DataFrame:
+def _with_mean_sd(df: DataFrame, value: str, integer_mean: bool, bounded: bool, order: Sequence[str] | None) -> DataFrame:
     x = F.col(value).cast("double")
     if integer_mean:
-        df = attach_stats(df, bounded, **{f"{_P}sum": F.sum(F.col(value)), f"{_P}n": F.count(F.col(value)), f"{_P}sd": F.stddev_samp(x)})
+        df = attach_stats(df, bounded, order, **{f"{_P}sum": F.sum(F.col(value)), f"{_P}n": F.count(F.col(value)), f"{_P}sd": F.stddev_samp(x)})
         mean = F.when(F.col(f"{_P}n") > 0, F.expr(f"`{_P}sum` div `{_P}n`")).cast("double")
     else:
-        df = attach_stats(df, bounded, **{f"{_P}avg": F.avg(x), f"{_P}sd": F.stddev_samp(x)})
+        df = attach_stats(df, bounded, order, **{f"{_P}avg": F.avg(x), f"{_P}sd": F.stddev_samp(x)})
         mean = F.col(f"{_P}avg")
     return df.withColumn(f"{_P}mean", mean)
 
@@ -61,13 +69,21 @@ def _drop_stats(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(_P)])
 
 
-def z_score(df: DataFrame, value: str, out: str | None = None, integer_mean: bool = False, bounded: bool = False) -> DataFrame:
+def z_score(
+    df: DataFrame,
+    value: str,
+    out: str | None = None,
+    integer_mean: bool = False,
+    bounded: bool = False,
+    order: Sequence[str] | None = None,
+) -> DataFrame:
     """Add ``(value - mean) / sample sd``; NULL when the sd is 0 or undefined (a single row).
 
     ``integer_mean=True`` truncates the mean of an integral column toward zero,
     as integer ``AVG`` does in SQL Server; the sd is never truncated.
+    ``order`` is passed to :func:`attach_stats` for a bounded frame.
     """
-    stats = _with_mean_sd(df, value, integer_mean, bounded)
+    stats = _with_mean_sd(df, value, integer_mean, bounded, order)
     z = F.try_divide(F.col(value).cast("double") - F.col(f"{_P}mean"), F.col(f"{_P}sd"))
     return _drop_stats(stats.withColumn(out or f"z_{value}", z))
 
@@ -88,7 +104,7 @@ def sigma_band(
     sd is NULL and the row is ``within``.
     """
     above, within, below = labels
-    stats = _with_mean_sd(df, value, False, bounded)
+    stats = _with_mean_sd(df, value, False, bounded, None)
     mean, sd, x = F.col(f"{_P}mean"), F.col(f"{_P}sd"), F.col(value)
     band = F.when(x > mean + F.lit(k) * sd, above).when(x < mean - F.lit(k) * sd, below).otherwise(within)
     stats = stats.withColumn(out, band)

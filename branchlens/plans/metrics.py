@@ -313,15 +313,20 @@ def branch_scorecard(
     figures can pass the frames of :func:`branch_satisfaction` and
     :func:`branch_fraud_rate` it already uses, so both uses share one plan.
     """
-    accounts = z_score(branch_account_count(t), "account_count", "z_accounts", integer_mean=True, bounded=True)
+    key = ["branch_id"]
+    accounts = z_score(branch_account_count(t), "account_count", "z_accounts", integer_mean=True, bounded=True, order=key)
     lending = t.loans.groupBy("branch_id").agg(
         F.sum("loan_amount").cast(TOTAL).alias("loan_total"),
         percent(F.count_if(is_bad_status()), F.count("loan_id")).alias("bad_pct"),
     )
-    lending = z_score(z_score(lending, "loan_total", "z_loans", bounded=True), "bad_pct", "z_default", bounded=True)
+    lending = z_score(
+        z_score(lending, "loan_total", "z_loans", bounded=True, order=key), "bad_pct", "z_default", bounded=True, order=key
+    )
     loans, default = lending, lending
-    satisfaction = z_score(satisfaction if satisfaction is not None else branch_satisfaction(t), "avg_satisfaction", "z_satisfaction", bounded=True)
-    fraud = z_score(fraud if fraud is not None else branch_fraud_rate(t), "fraud_rate", "z_fraud", bounded=True)
+    satisfaction = z_score(
+        satisfaction if satisfaction is not None else branch_satisfaction(t), "avg_satisfaction", "z_satisfaction", bounded=True, order=key
+    )
+    fraud = z_score(fraud if fraud is not None else branch_fraud_rate(t), "fraud_rate", "z_fraud", bounded=True, order=key)
     parts = [
         (accounts, "z_accounts", 1),
         (loans, "z_loans", 1),
