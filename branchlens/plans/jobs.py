@@ -63,6 +63,7 @@ def role_payroll(spark, data_dir): return M.role_payroll(_t(spark, data_dir))
 def branch_payroll(spark, data_dir): return M.branch_payroll(_t(spark, data_dir))
 def branch_loan_total(spark, data_dir): return M.branch_loan_total(_t(spark, data_dir))
 def loan_repayment_mix(spark, data_dir): return M.loan_repayment_mix(_t(spark, data_dir))
+def monthly_repayment_mix(spark, data_dir): return M.monthly_repayment_mix(_t(spark, data_dir))
 def accounts_per_employee(spark, data_dir): return M.accounts_per_employee(_t(spark, data_dir))
 def branch_tenure(spark, data_dir): return M.branch_tenure(_t(spark, data_dir))
 def branch_default_rate(spark, data_dir): return M.branch_default_rate(_t(spark, data_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchlens.functions import PAYMENT_STATUSES, exact_mean, is_active_status, is_bad_status, is_loan_officer, label, percent
@@ -106,9 +106,9 @@ def branch_loan_total(t: BankTables) -> DataFrame:
     return t.loans.groupBy("branch_id").agg(F.sum("loan_amount").cast(TOTAL).alias("loan_total"))
 
 
-def repayments_per_loan(loan_payments: DataFrame) -> DataFrame:
-    """Payment rows, rows with a status, rows of each repayment status and amount per ``loan_id``."""
-    return loan_payments.groupBy("loan_id").agg(
+def repayments_per_loan(loan_payments: DataFrame, *by: Column) -> DataFrame:
+    """Payment rows, rows with a status, rows of each repayment status and amount per ``loan_id`` (and ``by``)."""
+    return loan_payments.groupBy("loan_id", *by).agg(
         F.count(F.lit(1)).alias("payment_count"),
         F.count("payment_status").alias("status_count"),
         *[F.count_if(label("payment_status") == s).alias(s) for s in PAYMENT_STATUSES],
@@ -116,20 +116,21 @@ def repayments_per_loan(loan_payments: DataFrame) -> DataFrame:
     )
 
 
-def repayments_per_branch(per_loan: DataFrame, loans_to_branch: DataFrame) -> DataFrame:
-    """Roll per-loan repayment counts up to loan branches; unmatched loans form the NULL branch."""
+def repayments_per_branch(per_loan: DataFrame, loans_to_branch: DataFrame, *by: str) -> DataFrame:
+    """Roll per-loan repayment counts up to loan branches (and ``by``); unmatched loans form the NULL branch."""
     counts = ["payment_count", "status_count", *PAYMENT_STATUSES]
     return (
         per_loan.join(loans_to_branch.select("loan_id", "branch_id"), "loan_id", "left")
-        .groupBy("branch_id")
+        .groupBy("branch_id", *by)
         .agg(*[F.sum(c).alias(c) for c in counts], F.sum("amount_repaid").cast(TOTAL).alias("amount_repaid"))
     )
 
 
-def repayment_shares(per_branch: DataFrame) -> DataFrame:
+def repayment_shares(per_branch: DataFrame, *by: str) -> DataFrame:
     """Branch repayment counts with each status's percent of the payments carrying a status."""
     return per_branch.select(
         "branch_id",
+        *by,
         "payment_count",
         "status_count",
         *PAYMENT_STATUSES,
@@ -150,6 +151,17 @@ def loan_repayment_mix(t: BankTables) -> DataFrame:
     return repayment_shares(repayments_per_branch(repayments_per_loan(t.loan_payments), t.loans))
 
 
+def monthly_repayment_mix(t: BankTables) -> DataFrame:
+    """The repayment mix per loan branch and calendar month of ``payment_date`` (NULL dates form one month).
+
+    A rising late or bounced share in a branch's recent months is an early
+    sign of loans going bad, months before their status changes.
+    """
+    month = F.trunc("payment_date", "month").alias("payment_month")
+    per_loan_month = repayments_per_loan(t.loan_payments, month)
+    return repayment_shares(repayments_per_branch(per_loan_month, t.loans, "payment_month"), "payment_month")
+
+
 def _known_branch_loans(t: BankTables) -> DataFrame:
     return t.loans.join(_known_branch_ids(t), "branch_id", "left_semi")
 

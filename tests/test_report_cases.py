@@ -388,3 +388,23 @@ def test_loan_repayment_mix_rolls_payments_up_to_loan_branches(spark):
     assert got[2]["partial_share"] == 50.0 and got[2]["paid_share"] == 0.0
     assert math.isclose(got[None]["paid_share"], 200 / 3)
     assert len(got) == 3
+
+
+def test_monthly_repayment_mix_splits_by_payment_month(spark):
+    loans = [{"loan_id": 1, "branch_id": 1}, {"loan_id": 2, "branch_id": 1}]
+    payments = [
+        {"payment_id": 10, "loan_id": 1, "payment_date": day("2025-01-31"), "amount": money(10), "payment_status": "Paid"},
+        {"payment_id": 11, "loan_id": 2, "payment_date": day("2025-01-01"), "amount": money(20), "payment_status": "Late"},
+        {"payment_id": 12, "loan_id": 1, "payment_date": day("2025-02-01"), "amount": money(30), "payment_status": "Bounced"},
+        {"payment_id": 13, "loan_id": 2, "payment_date": None, "amount": money(40), "payment_status": "Paid"},
+        {"payment_id": 14, "loan_id": 7, "payment_date": day("2025-02-15"), "amount": money(50), "payment_status": "partial"},
+    ]
+    out = M.monthly_repayment_mix(bundle(spark, loans=loans, loan_payments=payments))
+    got = {(r["branch_id"], r["payment_month"]): r for r in out.collect()}
+    assert set(got) == {(1, day("2025-01-01")), (1, day("2025-02-01")), (1, None), (None, day("2025-02-01"))}
+    jan = got[(1, day("2025-01-01"))]
+    assert (jan["payment_count"], jan["paid"], jan["late"], jan["amount_repaid"]) == (2, 1, 1, money(30))
+    assert jan["late_share"] == 50.0
+    assert got[(1, day("2025-02-01"))]["bounced_share"] == 100.0
+    assert got[(1, None)]["amount_repaid"] == money(40)
+    assert got[(None, day("2025-02-01"))]["partial"] == 1
