@@ -41,3 +41,15 @@ def test_transaction_scan_reads_only_needed_columns(tables):
 def test_slicer_filter_reaches_the_scan(tables):
     text = plan(D.dash_account_kpis_sliced(tables))
     assert "PushedFilters: [In(branch_id" in text or "PushedFilters: [IsNotNull(branch_id), In(branch_id" in text
+
+
+@pytest.mark.parametrize("query", [M.loan_repayment_mix, M.monthly_repayment_mix], ids=lambda q: q.__name__)
+def test_payments_are_aggregated_before_they_are_shuffled(tables, query):
+    text = plan(query(tables))
+    scan = [line for line in text.splitlines() if "loan_payments" in line and "ReadSchema" in line]
+    assert scan and "method" not in scan[0] and "payment_id" not in scan[0]
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in text
+    lines = text.splitlines()
+    first_exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(loan_id" in line)
+    assert "partial_count" in lines[first_exchange + 1]
