@@ -53,3 +53,51 @@ def test_payments_are_aggregated_before_they_are_shuffled(tables, query):
     lines = text.splitlines()
     first_exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(loan_id" in line)
     assert "partial_count" in lines[first_exchange + 1]
+
+
+FACT_TABLES = ("card_transactions", "account_transactions", "loan_payments", "support_tickets")
+BOUNDING_NODES = ("Aggregate", "LocalLimit", "TakeOrderedAndProject")
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _raw_fact_below(node) -> bool:
+    """True when some path from ``node`` reaches a fact-table scan without an aggregate or limit on the way."""
+    name = node.nodeName()
+    if any(b in name for b in BOUNDING_NODES):
+        return False
+    if name.startswith("Scan"):
+        return any(f"/{t}.parquet" in node.toString() for t in FACT_TABLES)
+    return any(_raw_fact_below(c) for c in _children(node))
+
+
+def _single_partition_exchanges(node):
+    found = []
+    if node.nodeName() == "Exchange" and "SinglePartition" in node.outputPartitioning().toString():
+        found.append(node)
+    for c in _children(node):
+        found.extend(_single_partition_exchanges(c))
+    return found
+
+
+@pytest.mark.parametrize("name", sorted(ALL))
+def test_no_single_partition_over_raw_facts(tables, name):
+    root = ALL[name](tables)._jdf.queryExecution().executedPlan()
+    physical = root.initialPlan() if root.nodeName() == "AdaptiveSparkPlan" else root
+    exchanges = _single_partition_exchanges(physical)
+    assert not [e for e in exchanges if _raw_fact_below(e)], name
+
+
+def test_single_partition_check_sees_a_raw_window_and_allows_an_aggregated_one(tables):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    raw = tables.card_transactions.withColumn("_m", F.avg("amount").over(Window.partitionBy()))
+    root = raw._jdf.queryExecution().executedPlan().initialPlan()
+    assert any(_raw_fact_below(e) for e in _single_partition_exchanges(root))
+    root = ALL["composite_branch_score"](tables)._jdf.queryExecution().executedPlan().initialPlan()
+    exchanges = _single_partition_exchanges(root)
+    assert exchanges and not any(_raw_fact_below(e) for e in exchanges)
