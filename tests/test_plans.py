@@ -14,6 +14,22 @@ from branchlens.sources import BankTables
 from conftest import data_root
 
 ALL = {**R.REPORTS, **D.DATASETS, "branch_scorecard": M.branch_scorecard, "attribution_disagreement": A.attribution_disagreement}
+# Metrics and analyses over the fact tables, checked with the reports.
+FACT_QUERIES = {
+    **ALL,
+    "branch_fraud_rate": M.branch_fraud_rate,
+    "branch_satisfaction": M.branch_satisfaction,
+    "monthly_transaction_volume": M.monthly_transaction_volume,
+    "customer_most_used_branch": M.customer_most_used_branch,
+    "loan_repayment_mix": M.loan_repayment_mix,
+    "monthly_repayment_mix": M.monthly_repayment_mix,
+    "approx_customers_per_branch": A.approx_customers_per_branch,
+    "approx_loan_officer_percentile": A.approx_loan_officer_percentile,
+    "first_crossing_by_time": A.first_crossing_by_time,
+    "gap_filled_opening_decline": A.gap_filled_opening_decline,
+    "below_average_satisfaction_truncated": A.below_average_satisfaction_truncated,
+    "tenure_default_quadrants": A.tenure_default_quadrants,
+}
 
 
 def plan(df) -> str:
@@ -25,9 +41,9 @@ def tables(spark):
     return BankTables.parquet(spark, os.path.join(data_root(), "sf0.001"))
 
 
-@pytest.mark.parametrize("name", sorted(ALL))
+@pytest.mark.parametrize("name", sorted(FACT_QUERIES))
 def test_no_python_and_no_cartesian_product(tables, name):
-    text = plan(ALL[name](tables))
+    text = plan(FACT_QUERIES[name](tables))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, f"{name} plans {bad}"
 
@@ -83,9 +99,9 @@ def _single_partition_exchanges(node):
     return found
 
 
-@pytest.mark.parametrize("name", sorted(ALL))
+@pytest.mark.parametrize("name", sorted(FACT_QUERIES))
 def test_no_single_partition_over_raw_facts(tables, name):
-    root = ALL[name](tables)._jdf.queryExecution().executedPlan()
+    root = FACT_QUERIES[name](tables)._jdf.queryExecution().executedPlan()
     physical = root.initialPlan() if root.nodeName() == "AdaptiveSparkPlan" else root
     exchanges = _single_partition_exchanges(physical)
     assert not [e for e in exchanges if _raw_fact_below(e)], name
