@@ -106,22 +106,27 @@ def branch_loan_total(t: BankTables) -> DataFrame:
     return t.loans.groupBy("branch_id").agg(F.sum("loan_amount").cast(TOTAL).alias("loan_total"))
 
 
-def repayments_per_loan(loan_payments: DataFrame, *by: Column) -> DataFrame:
-    """Payment rows, rows with a status, rows of each repayment status and amount per ``loan_id`` (and ``by``)."""
-    return loan_payments.groupBy("loan_id", *by).agg(
+def _repayment_counts(amount_type: str | None = None) -> list[Column]:
+    amount = F.sum("amount")
+    return [
         F.count(F.lit(1)).alias("payment_count"),
         F.count("payment_status").alias("status_count"),
         *[F.count_if(label("payment_status") == s).alias(s) for s in PAYMENT_STATUSES],
-        F.sum("amount").alias("amount_repaid"),
-    )
+        (amount.cast(amount_type) if amount_type else amount).alias("amount_repaid"),
+    ]
+
 
+def repayments_per_loan(loan_payments: DataFrame) -> DataFrame:
+    """Payment rows, rows with a status, rows of each repayment status and amount per ``loan_id``."""
+    return loan_payments.groupBy("loan_id").agg(*_repayment_counts())
 
-def repayments_per_branch(per_loan: DataFrame, loans_to_branch: DataFrame, *by: str) -> DataFrame:
-    """Roll per-loan repayment counts up to loan branches (and ``by``); unmatched loans form the NULL branch."""
+
+def repayments_per_branch(per_loan: DataFrame, loans_to_branch: DataFrame) -> DataFrame:
+    """Roll per-loan repayment counts up to loan branches; unmatched loans form the NULL branch."""
     counts = ["payment_count", "status_count", *PAYMENT_STATUSES]
     return (
         per_loan.join(loans_to_branch.select("loan_id", "branch_id"), "loan_id", "left")
-        .groupBy("branch_id", *by)
+        .groupBy("branch_id")
         .agg(*[F.sum(c).alias(c) for c in counts], F.sum("amount_repaid").cast(TOTAL).alias("amount_repaid"))
     )
 
@@ -155,11 +160,16 @@ def monthly_repayment_mix(t: BankTables) -> DataFrame:
     """The repayment mix per loan branch and calendar month of ``payment_date`` (NULL dates form one month).
 
     A rising late or bounced share in a branch's recent months is an early
-    sign of loans going bad, months before their status changes.
+    sign of loans going bad, months before their status changes.  A loan
+    usually pays once a month, so grouping by loan and month first would
+    hardly shrink the payments; they are joined to ``loans`` first (one
+    shuffle on ``loan_id``, where adaptive execution splits a hot loan) and
+    then partially aggregated to branch-months before the last shuffle.
     """
     month = F.trunc("payment_date", "month").alias("payment_month")
-    per_loan_month = repayments_per_loan(t.loan_payments, month)
-    return repayment_shares(repayments_per_branch(per_loan_month, t.loans, "payment_month"), "payment_month")
+    joined = t.loan_payments.join(t.loans.select("loan_id", "branch_id"), "loan_id", "left")
+    per_branch_month = joined.groupBy("branch_id", month).agg(*_repayment_counts(TOTAL))
+    return repayment_shares(per_branch_month, "payment_month")
 
 
 def _known_branch_loans(t: BankTables) -> DataFrame:
