@@ -26,6 +26,16 @@ QUERIES = {
     "dash_tenure_vs_default": D.dash_tenure_vs_default,
     "dash_account_distribution": D.dash_account_distribution,
     "tenure_default_quadrants": A.tenure_default_quadrants,
+    "same_city_default_gap": R.same_city_default_gap,
+    "peak_transaction_month": R.peak_transaction_month,
+    "loan_milestone_date": R.loan_milestone_date,
+    "steepest_opening_decline": R.steepest_opening_decline,
+    "payroll_share_by_role": R.payroll_share_by_role,
+    "customer_most_used_branch": M.customer_most_used_branch,
+    "customer_primary_account": M.customer_primary_account,
+    "monthly_repayment_mix": M.monthly_repayment_mix,
+    "dash_risk_indicators": D.dash_risk_indicators,
+    "dash_workload_ranking": D.dash_workload_ranking,
 }
 
 
