@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "branchlens.warehouse.dir"
+#: Remembers the folder made for a local session; ``spark.checkpoint.dir`` can't be set once a session runs.
+LOCAL_SHARED_CONF = "branchlens.shared.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -22,14 +24,14 @@ def shared_dir(spark: SparkSession) -> str:
     created and set as the checkpoint folder; on a cluster the setting is
     required, since a machine-local folder is not visible to executors.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_SHARED_CONF, None)
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="branchlens-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
+    spark.conf.set(LOCAL_SHARED_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
