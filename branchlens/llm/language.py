@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-FEATURES = 1 << 14
+FEATURES = 1 << 13
 _PIECE = 1 << 20
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 _letters: np.ndarray | None = None
@@ -50,7 +50,7 @@ def features(text: str | None) -> np.ndarray | None:
         for n in range(min(3, len(codes))):
             gram = gram[: len(codes) - n] + (codes[n:] + np.uint32(n)) * _FACTORS[n]
             mixed = (gram ^ (gram >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-            counts += np.bincount(mixed >> np.uint32(18), minlength=FEATURES)
+            counts += np.bincount(mixed >> np.uint32(19), minlength=FEATURES)
     total = counts.sum()
     return np.sqrt(counts / total) if total else None
 
@@ -96,7 +96,7 @@ class LanguageModel:
         return int(order[0]), float(near[order[0]] / near.sum()), bool(close)
 
 
-def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", *, per_language: int = 500, seed: int = 7) -> LanguageModel:
+def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", *, per_language: int = 400, seed: int = 7) -> LanguageModel:
     """Fit the bit classifiers on about ``per_language`` texts of each language.
 
     The texts are drawn by a seeded hash of their content.  Each is reduced to a vector of
