@@ -2,6 +2,7 @@
 
 from branchlens.functions.columns import (
     PAYMENT_STATUSES,
+    exact_json,
     exact_mean,
     is_active_status,
     is_bad_status,
@@ -14,6 +15,7 @@ from branchlens.functions.columns import (
 
 __all__ = [
     "PAYMENT_STATUSES",
+    "exact_json",
     "exact_mean",
     "is_active_status",
     "is_bad_status",

@@ -72,3 +72,9 @@ def percent(num: str | Column, den: str | Column, multiply_first: bool = True) -
 def round2(c: str | Column) -> Column:
     """Round to two places, halves away from zero."""
     return F.round(_col(c), 2)
+
+
+def exact_json(*columns: str) -> Column:
+    """The named columns as one JSON record that keeps NULL fields and microseconds."""
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns]), options)

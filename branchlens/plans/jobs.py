@@ -31,7 +31,8 @@ def _t(spark: SparkSession, data_dir: str) -> BankTables:
 
 
 def _area(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir if "://" in data_dir or data_dir.startswith("file:") else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
     return f"{warehouse_dir(spark)}/{purpose}-{digest}"
 
 
@@ -124,25 +125,25 @@ def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored(spark: SparkSession, data_dir: str) -> tuple[BankTables, Warehouse]:
     wh = warehouse_for(spark, data_dir)
-    TB.load_tables(spark, data_dir, wh).collect()
+    TB.load_tables(spark, data_dir, wh, only_changed=True)
     return TB.stored_tables(wh), wh
 
 
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the tables, then recompute and store the twelve reports from the stored copies."""
+    """Load the tables that changed, then recompute and store the twelve reports from the stored copies."""
     t, wh = _stored(spark, data_dir)
     return TB.refresh_reports(t, wh)
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the tables, then recompute and store the fourteen dashboard datasets."""
+    """Load the tables that changed, then recompute and store the fourteen dashboard datasets."""
     t, wh = _stored(spark, data_dir)
     return TB.refresh_dashboard(t, wh)
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the twelve report views over the tables of ``data_dir``."""
-    return TB.publish_report_views(spark, _t(spark, data_dir))
+    return TB.publish_report_views(spark, data_dir)
 
 
 # Streams ---------------------------------------------------------------------

@@ -294,25 +294,23 @@ def branch_fraud_rate(t: BankTables) -> DataFrame:
     )
 
 
-def transaction_volume_per_account_month(account_transactions: DataFrame) -> DataFrame:
-    """Amount and row count per account and calendar month (first day of ``txn_date``'s month)."""
-    return account_transactions.groupBy("account_id", F.trunc("txn_date", "month").alias("txn_month")).agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("txn_count")
-    )
-
+def transaction_volume(account_transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Amount and row count per account branch and calendar month (first day of ``txn_date``'s month).
 
-def roll_up_to_branch_month(per_account_month: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Join account-month volumes to their accounts and total them per branch and month."""
+    Joining before grouping moves each transaction at most once, and adaptive
+    execution can split an account with very many of them.
+    """
     return (
-        per_account_month.join(accounts.select("account_id", "branch_id"), "account_id", "inner")
-        .groupBy("branch_id", "txn_month")
-        .agg(F.sum("amount").cast(TOTAL).alias("amount"), F.sum("txn_count").alias("txn_count"))
+        account_transactions.select("account_id", "txn_date", "amount")
+        .join(accounts.select("account_id", "branch_id"), "account_id", "inner")
+        .groupBy("branch_id", F.trunc("txn_date", "month").alias("txn_month"))
+        .agg(F.sum("amount").cast(TOTAL).alias("amount"), F.count(F.lit(1)).alias("txn_count"))
     )
 
 
 def monthly_transaction_volume(t: BankTables) -> DataFrame:
     """Transaction amount and count per account branch and calendar month."""
-    return roll_up_to_branch_month(transaction_volume_per_account_month(t.account_transactions), t.accounts)
+    return transaction_volume(t.account_transactions, t.accounts)
 
 
 def monthly_account_openings(t: BankTables) -> DataFrame:

@@ -9,17 +9,13 @@ Checks per table:
 * ``out_of_range`` - a satisfaction score outside 1..5 or a fraud flag other
   than 0 and 1 (NULL passes).
 
-Dangling references are found among the distinct reference values first (a
-partial aggregate, then an anti-join with the parent ids); only that set of
-missing values, usually tiny and broadcast by adaptive execution once its
-size is known, is joined back to the rows, so a fact table is never shuffled
-against its parent table.
-
-Every flag is a function of the row's own values, so identical rows carry
-identical flags.  The job therefore groups each table by all of its columns
-plus the flags once (a partial aggregate before the shuffle collapses even a
-row repeated millions of times), and derives counts, quarantine and clean
-rows from that grouped table, which is written once to cut the lineage.
+Each table is first grouped by all of its columns, so a partial aggregate
+collapses even a row repeated millions of times and the shuffle spreads evenly
+over whole rows.  Flags depend only on a row's own values and are added to the
+distinct rows.  Dangling references are found among the distinct reference
+values (an anti-join with the parent ids); only that set of missing values,
+usually tiny, is joined back.  Counts, quarantine and clean rows come from this
+grouped table, which is written once to cut the lineage.
 Quarantine rows keep the failing record as JSON with ``copies``, the number
 of input rows it stands for, so no group is ever expanded in one task.
 """
@@ -33,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchlens import schemas
+from branchlens.functions import exact_json
 from branchlens.sources import BankTables, Warehouse
 
 # Allowed values of range-checked columns: table -> (column, allowed values).
@@ -54,9 +51,10 @@ def checks_for(table: str) -> list[str]:
     return out
 
 
-def flag_rows(t: BankTables, table: str) -> DataFrame:
-    """The table's rows with boolean columns ``_null_key``, ``_dangling`` and ``_out_of_range``."""
-    df = t.table(table)
+def distinct_rows_with_flags(t: BankTables, table: str) -> DataFrame:
+    """Distinct rows of ``table`` with ``_copies`` (how often each occurs), ``_null_key``, ``_dangling`` and ``_out_of_range``."""
+    rows = t.table(table)
+    df = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     original = df.columns
     df = df.withColumn("_null_key", F.col(schemas.key_column(table)).isNull())
     dangling: Column = F.lit(False)
@@ -83,12 +81,6 @@ def flag_rows(t: BankTables, table: str) -> DataFrame:
     return df.select(*original, *FLAGS)
 
 
-def distinct_rows_with_flags(t: BankTables, table: str) -> DataFrame:
-    """Distinct rows of ``table`` with their flags and ``_copies`` (how often each occurs)."""
-    flagged = flag_rows(t, table)
-    return flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_copies"))
-
-
 def _check_counts(grouped: DataFrame, table: str) -> DataFrame:
     sums = {
         "null_key": F.sum(F.when(F.col("_null_key"), F.col("_copies")).otherwise(0)),
@@ -103,7 +95,7 @@ def _check_counts(grouped: DataFrame, table: str) -> DataFrame:
 
 
 def _quarantine(grouped: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    record = F.to_json(F.struct(*columns))
+    record = exact_json(*columns)
     parts = []
     for check, cond, copies in (
         ("null_key", F.col("_null_key"), F.col("_copies")),

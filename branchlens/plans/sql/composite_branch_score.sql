@@ -1,6 +1,6 @@
 -- composite_branch_score: reference result in DuckDB SQL over the bank tables.
 WITH m_accounts AS (SELECT branch_id, count(account_id) AS x FROM accounts GROUP BY branch_id),
-s_accounts AS (SELECT branch_id, (CAST(x AS DOUBLE) - (SELECT CAST(sum(x) // count(x) AS DOUBLE) FROM m_accounts))
+s_accounts AS (SELECT branch_id, (CAST(x AS DOUBLE) - (SELECT CAST(floor(sum(x) / count(x)) AS DOUBLE) FROM m_accounts))
                   / NULLIF((SELECT stddev_samp(CAST(x AS DOUBLE)) FROM m_accounts), 0) AS z_accounts
            FROM m_accounts),
 m_loans AS (SELECT branch_id, CAST(sum(loan_amount) AS DECIMAL(28, 2)) AS x FROM loans GROUP BY branch_id),

@@ -13,11 +13,14 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from branchlens import schemas
 
 
+#: Other names under which tables are delivered as CSV.
+CSV_NAMES = {"account_transactions": "transactions"}
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of ``table`` from ``df`` by name, cast to their types.
 
@@ -46,9 +49,11 @@ def read_csv_table(spark: SparkSession, path: str, table: str, **options: str) -
     """Read one table from CSV with a header row, every field as text, then conform it.
 
     Values are cast by column name, so the file's column order is irrelevant.
-    Empty fields become NULL.
+    Empty fields become NULL.  Quoted fields may hold commas, line breaks and
+    doubled quotes; because of the line breaks one file is read by one task, so
+    large tables should come as folders of many files.
     """
-    reader = spark.read.option("header", True).option("inferSchema", False)
+    reader = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"')
     for key, value in options.items():
         reader = reader.option(key, value)
     return conform(reader.csv(path), table)
@@ -59,6 +64,16 @@ def table_path(directory: str, table: str, extension: str = "parquet") -> str:
     return os.path.join(directory, f"{table}.{extension}") if extension else os.path.join(directory, table)
 
 
+def csv_path(spark: SparkSession, directory: str, table: str) -> str:
+    """Location of a delivered CSV table: ``<table>.csv``, or the short name it may be delivered under."""
+    paths = [table_path(directory, name, "csv") for name in (table, CSV_NAMES.get(table)) if name]
+    for path in paths:
+        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+            return path
+    return paths[0]
+
+
 class BankTables:
     """A bundle of the ten bank tables as lazy DataFrames.
 
@@ -80,7 +95,7 @@ class BankTables:
     @classmethod
     def csv(cls, spark: SparkSession, directory: str, tables: Iterable[str] = schemas.TABLE_NAMES, **options: str) -> BankTables:
         """Tables stored as ``<directory>/<name>.csv`` with a header row."""
-        return cls({t: _LazyTable(lambda t=t: read_csv_table(spark, table_path(directory, t, "csv"), t, **options)) for t in tables})
+        return cls({t: _LazyTable(lambda t=t: read_csv_table(spark, csv_path(spark, directory, t), t, **options)) for t in tables})
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> BankTables:
@@ -120,8 +135,3 @@ class _LazyTable:
 
     def resolve(self) -> DataFrame:
         return self._make()
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame with the given schema."""
-    return spark.createDataFrame([], schema)

@@ -12,6 +12,7 @@ operator removes them; the store never deletes anything.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Mapping
@@ -52,6 +53,20 @@ class Warehouse:
             return []
         return [s.getPath().getName() for s in fs.listStatus(path)]
 
+    def has_folder(self, directory: str) -> bool:
+        """Whether ``directory`` exists, on whatever file system its path names."""
+        path = self._path(directory)
+        return self._fs(path).exists(path)
+
+    def files_digest(self, source: str) -> str:
+        """A digest of the names, sizes and times of the files at ``source``, which changes when its content does."""
+        path, found = self._path(source), []
+        files = self._fs(path).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
     # Public API ----------------------------------------------------------------
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -98,14 +113,14 @@ class Warehouse:
         self._fs(marker).create(marker, False).close()
         return version
 
-    def write_all(self, frames: Mapping[str, DataFrame], workers: int = PARALLEL_WRITES) -> None:
+    def write_all(self, frames: Mapping[str, DataFrame], versions: Mapping[str, str] | None = None, workers: int = PARALLEL_WRITES) -> None:
         """Store each frame under its name, several at a time; re-raises the first failure.
 
         Each table is committed on its own, so after a failure the tables that
         were written hold their new version and the others keep the previous one.
         """
         with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-            for future in [pool.submit(self.write, name, df) for name, df in frames.items()]:
+            for future in [pool.submit(self.write, name, df, (versions or {}).get(name)) for name, df in frames.items()]:
                 future.result()
 
     def read(self, name: str) -> DataFrame:

@@ -2,18 +2,22 @@
 
 from branchlens.streaming.aggregates import (
     IncrementalTotals,
+    LiveFigures,
     stream_branch_fraud_rate,
     stream_branch_satisfaction,
     stream_loan_repayment_mix,
     stream_monthly_transaction_volume,
 )
-from branchlens.streaming.ingest import feed_stream, ingest_feed, row_fingerprint
+from branchlens.streaming.ingest import feed_stream, ingest_feed, row_fingerprint, start_ingest, stored_feed
 
 __all__ = [
     "IncrementalTotals",
+    "LiveFigures",
     "feed_stream",
     "ingest_feed",
     "row_fingerprint",
+    "start_ingest",
+    "stored_feed",
     "stream_branch_fraud_rate",
     "stream_branch_satisfaction",
     "stream_loan_repayment_mix",

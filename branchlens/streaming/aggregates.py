@@ -9,14 +9,19 @@ nothing is counted twice, and the checkpoint keeps the source offsets so
 nothing is lost.  No event-time watermark is used, because postings may
 arrive weeks late and must still count in their own month; the totals are
 bounded by branches times months, not by the feed.
+
+A stream takes in what has arrived and returns the figures; with
+``available_now=False`` it keeps running and returns :class:`LiveFigures`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from branchlens import schemas
 from branchlens.functions import PAYMENT_STATUSES, percent
@@ -52,22 +57,37 @@ class IncrementalTotals:
         return self.warehouse.spark.createDataFrame([], ddl)
 
 
+class LiveFigures(NamedTuple):
+    """A running stream: ``query`` to await or stop, ``read()`` for the figures as they are now."""
+
+    query: StreamingQuery
+    read: Callable[[], DataFrame]
+
+
 def _run(
-    spark: SparkSession,
     stream: DataFrame,
     reduce_batch: Callable[[DataFrame], DataFrame],
     totals: IncrementalTotals,
     checkpoint: str,
     available_now: bool,
-) -> None:
+    figures: Callable[[DataFrame], DataFrame],
+) -> DataFrame | LiveFigures:
+    """Start the stream; with ``available_now`` take in what has arrived and return the figures."""
+    if totals.warehouse.exists(totals.name) and not totals.warehouse.has_folder(checkpoint):
+        # Batches are numbered by the checkpoint; a new one would start at 0 and its batches pass for known ones.
+        raise ValueError(f"{totals.name} has totals, but its checkpoint {checkpoint} is gone; start with new state or restore it")
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         totals.merge(reduce_batch(batch), batch_id)
 
+    def read() -> DataFrame:
+        return figures(totals.read())
+
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.trigger(processingTime="1 minute").start()
+    if not available_now:
+        return LiveFigures(writer.trigger(processingTime="1 minute").start(), read)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return read()
 
 
 def _lookup(warehouse: Warehouse, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -85,17 +105,16 @@ def stream_monthly_transaction_volume(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> DataFrame:
+) -> DataFrame | LiveFigures:
     """Branch-by-month amount and row count over the account-transaction feed, late postings included."""
     lookup = _lookup(state, "_account_branch", lambda: accounts.select("account_id", "branch_id"))
     totals = IncrementalTotals(state, "monthly_volume", {"branch_id": "bigint", "txn_month": "date"}, {"amount": M.TOTAL, "txn_count": "bigint"})
     stream = feed_stream(spark, source, schemas.schema("account_transactions"), max_files_per_trigger)
 
     def reduce_batch(batch: DataFrame) -> DataFrame:
-        return M.roll_up_to_branch_month(M.transaction_volume_per_account_month(batch), lookup)
+        return M.transaction_volume(batch, lookup)
 
-    _run(spark, stream, reduce_batch, totals, checkpoint, available_now)
-    return totals.read().select("branch_id", "txn_month", "amount", "txn_count")
+    return _run(stream, reduce_batch, totals, checkpoint, available_now, lambda t: t.select("branch_id", "txn_month", "amount", "txn_count"))
 
 
 def stream_branch_fraud_rate(
@@ -106,7 +125,7 @@ def stream_branch_fraud_rate(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> DataFrame:
+) -> DataFrame | LiveFigures:
     """Per-branch card transactions, flagged ones and fraud rate over the card-transaction feed."""
     lookup = _lookup(state, "_card_branch", lambda: M.card_branch(tables))
     totals = IncrementalTotals(state, "fraud_counts", {"branch_id": "bigint"}, {"txn_count": "bigint", "flagged": "bigint", "judged": "bigint"})
@@ -115,8 +134,7 @@ def stream_branch_fraud_rate(
     def reduce_batch(batch: DataFrame) -> DataFrame:
         return M.fraud_counts_per_branch(M.fraud_counts_per_card(batch), lookup)
 
-    _run(spark, stream, reduce_batch, totals, checkpoint, available_now)
-    return totals.read().select("branch_id", "txn_count", "flagged", percent("flagged", "judged").alias("fraud_rate"))
+    return _run(stream, reduce_batch, totals, checkpoint, available_now, lambda t: t.select("branch_id", "txn_count", "flagged", percent("flagged", "judged").alias("fraud_rate")))
 
 
 def stream_branch_satisfaction(
@@ -127,7 +145,7 @@ def stream_branch_satisfaction(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> DataFrame:
+) -> DataFrame | LiveFigures:
     """Per-branch ticket count and exact mean score over the ticket feed (earliest-account attribution)."""
     lookup = _lookup(
         state, "_customer_branch", lambda: M.customer_primary_account(tables).select("customer_id", "branch_id")
@@ -147,9 +165,11 @@ def stream_branch_satisfaction(
             F.sum("ticket_count").alias("ticket_count"), F.sum("score_sum").alias("score_sum"), F.sum("scored").alias("scored")
         )
 
-    _run(spark, stream, reduce_batch, totals, checkpoint, available_now)
     mean: Column = F.try_divide(F.col("score_sum").cast("double"), F.col("scored").cast("double"))
-    return totals.read().select("branch_id", "ticket_count", mean.alias("avg_satisfaction"))
+    return _run(
+        stream, reduce_batch, totals, checkpoint, available_now,
+        lambda t: t.select("branch_id", "ticket_count", mean.alias("avg_satisfaction")),
+    )
 
 
 def stream_loan_repayment_mix(
@@ -160,7 +180,7 @@ def stream_loan_repayment_mix(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> DataFrame:
+) -> DataFrame | LiveFigures:
     """Per-branch repayments by status over the loan-payment feed, with each status's share.
 
     ``loans`` is a fixed lookup from loan to branch, stored when the stream
@@ -176,5 +196,4 @@ def stream_loan_repayment_mix(
     def reduce_batch(batch: DataFrame) -> DataFrame:
         return M.repayments_per_branch(M.repayments_per_loan(batch), lookup)
 
-    _run(spark, stream, reduce_batch, totals, checkpoint, available_now)
-    return M.repayment_shares(totals.read())
+    return _run(stream, reduce_batch, totals, checkpoint, available_now, M.repayment_shares)

@@ -13,18 +13,22 @@ restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from branchlens import schemas
+from branchlens.functions import exact_json
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def row_fingerprint(columns: list[str]) -> Column:
-    """SHA-256 over a canonical JSON encoding of all ``columns``; equal rows, NULLs included, share it."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
+    """SHA-256 over an exact JSON encoding of all ``columns``; only rows equal in each, NULLs and microseconds included, share it."""
+    return F.unhex(F.sha2(exact_json(*columns), 256))
 
 
 def feed_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,40 +36,53 @@ def feed_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(location) and files.getFileStatus(location).isFile():
+        return reader.option("pathGlobFilter", location.getName()).parquet(location.getParent().toString())
     return reader.parquet(path)
 
 
-def ingest_feed(
+def start_ingest(
     spark: SparkSession,
     source: str,
     table: str,
     output: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-) -> DataFrame:
-    """Append each distinct row of the ``table`` feed at ``source`` once to the Parquet table at ``output``.
+    **trigger: str | bool,
+) -> StreamingQuery:
+    """Start appending each distinct row of the ``table`` feed at ``source`` once to the Parquet table at ``output``.
 
-    With ``available_now`` the query processes everything that has arrived and
-    stops; otherwise it keeps running and the started query is left to the
-    caller's session.  Returns the stored table as read through the sink's
-    commit log.
+    ``trigger`` is passed to the stream writer (``processingTime="1 minute"`` by
+    default).  The running query is the caller's to await or stop;
+    :func:`stored_feed` reads what it has stored so far.  Fingerprints are kept in
+    RocksDB, as they outgrow an executor's memory.
     """
-    declared = schemas.schema(table)
-    stream = feed_stream(spark, source, declared, max_files_per_trigger)
+    stream = feed_stream(spark, source, schemas.schema(table), max_files_per_trigger)
     keyed = stream.withColumn("_fingerprint", row_fingerprint(stream.columns))
-    distinct = keyed.dropDuplicates(["_fingerprint"]).drop("_fingerprint")
     writer = (
-        distinct.writeStream.format("parquet")
+        keyed.dropDuplicates(["_fingerprint"]).drop("_fingerprint").writeStream.format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
-        .queryName(f"ingest_{table}_{abs(hash(output)) % 10**8}")
+        .trigger(**(trigger or {"processingTime": "1 minute"}))
     )
-    if available_now:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.trigger(processingTime="1 minute").start()
-    return spark.read.schema(declared).parquet(output)
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+
+
+def stored_feed(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """The stored table, as far as the sink's commit log reaches now."""
+    return spark.read.schema(schemas.schema(table)).parquet(output)
+
+
+def ingest_feed(
+    spark: SparkSession, source: str, table: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Ingest everything that has arrived, stop, and return the stored table."""
+    start_ingest(spark, source, table, output, checkpoint, max_files_per_trigger, availableNow=True).awaitTermination()
+    return stored_feed(spark, table, output)

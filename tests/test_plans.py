@@ -121,3 +121,28 @@ def test_single_partition_check_sees_a_raw_window_and_allows_an_aggregated_one(t
     root = ALL["composite_branch_score"](tables)._jdf.queryExecution().executedPlan().initialPlan()
     exchanges = _single_partition_exchanges(root)
     assert exchanges and not any(_raw_fact_below(e) for e in exchanges)
+
+
+@pytest.fixture()
+def large(spark):
+    """Plans as for tables too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_transactions_move_once_before_they_are_grouped(tables, large):
+    lines = plan(M.monthly_transaction_volume(tables)).splitlines()
+    assert sum("Exchange hashpartitioning(account_id" in line for line in lines) == 2  # transactions and accounts
+    grouped = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(branch_id" in line]
+    assert len(grouped) == 1 and "partial_sum" in lines[grouped[0] + 1]
+
+
+@pytest.mark.parametrize("table", ["card_transactions", "account_transactions"])
+def test_validation_spreads_raw_rows_over_all_columns(tables, large, table):
+    from branchlens.plans import quality as Q
+
+    lines = plan(Q.distinct_rows_with_flags(tables, table)).splitlines()
+    raw = [i for i, line in enumerate(lines) if "partial_count" in line]
+    assert raw and all(lines[i - 1].count("#") >= len(tables.table(table).columns) for i in raw)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +77,22 @@ def test_empty_table_keeps_its_schema(spark, scratch_dir):
     wh.write("loans", empty)
     assert wh.read("loans").schema == empty.schema
     assert wh.read("loans").count() == 0
+
+
+def test_plain_session_can_store_tables_and_paths_name_one_area(scratch_dir):
+    """In processes of their own, without a checkpoint folder, from two working folders."""
+    code = (
+        "import sys; from pyspark.sql import SparkSession; from branchlens.plans import jobs\n"
+        "s = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').config('spark.sql.shuffle.partitions', '2').getOrCreate()\n"
+        "d = sys.argv[1]\n"
+        "if d: assert jobs.load_tables(s, d).count() == 10 and jobs.stream_branch_satisfaction(s, d).count() > 0\n"
+        "print('AREA', jobs._area(s, 's3a://bank/data', 'bank').rsplit('/')[-1])\n"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {k: v for k, v in os.environ.items() if k != "SPARK_CONF_DIR"} | {"PYTHONPATH": os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])}
+    areas = set()
+    for folder, data in ((scratch_dir, os.path.join(data_root(), "odd")), (root, "")):
+        run = subprocess.run([sys.executable, "-c", code, data], cwd=folder, env=env, capture_output=True, text=True, timeout=300)
+        assert run.returncode == 0, run.stderr[-2000:]
+        areas.add(run.stdout.split("AREA")[-1].strip())
+    assert len(areas) == 1

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from branchlens import schemas
@@ -13,6 +16,9 @@ from branchlens.sources.tables import read_parquet_table
 from branchlens.streaming import (
     IncrementalTotals,
     ingest_feed,
+    start_ingest,
+    stored_feed,
+    stream_branch_satisfaction,
     stream_branch_fraud_rate,
     stream_loan_repayment_mix,
     stream_monthly_transaction_volume,
@@ -105,3 +111,58 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
     totals.merge(batch, 1)
     totals.merge(batch, 1)
     assert sorted((r.k, r.n) for r in totals.read().fillna(-1, ["k"]).collect()) == [(-1, 6), (1, 4)]
+
+
+@pytest.mark.parametrize("table", ["account_transactions", "card_transactions"])
+def test_rows_that_differ_by_a_microsecond_are_all_kept(spark, scratch_dir, table):
+    source = read_parquet_table(spark, os.path.join(data_root(), "odd", f"{table}.parquet"), table).limit(1)
+    at = [dt.datetime(2024, 1, 1, 9, 0, 0, us) for us in (1000, 1001, 1002, 1002)]
+    inbox = os.path.join(scratch_dir, "inbox")
+    for moment in at:
+        source.withColumn("posted_at", F.lit(moment)).write.mode("append").parquet(inbox)
+    stored = ingest_feed(spark, inbox, table, os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt"))
+    assert sorted(r.posted_at for r in stored.collect()) == at[:3]
+
+
+def _until(holds, seconds: int = 60) -> None:
+    end = time.time() + seconds
+    while not holds():
+        assert time.time() < end
+        time.sleep(0.5)
+
+
+def test_running_ingest_takes_in_new_files(spark, scratch_dir):
+    staged, inbox, out = (os.path.join(scratch_dir, d) for d in ("staged", "inbox", "table"))
+    os.makedirs(inbox)
+    _split_feed(spark, "card_transactions", staged)
+    _move(staged, inbox, 0)
+    query = start_ingest(spark, inbox, "card_transactions", out, os.path.join(scratch_dir, "ckpt"), processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        first = stored_feed(spark, "card_transactions", out).count()
+        _move(staged, inbox, 1)
+        _until(lambda: stored_feed(spark, "card_transactions", out).count() > first > 0)
+    finally:
+        query.stop()
+
+
+def test_running_satisfaction_stream_gives_current_figures_and_restarts(spark, scratch_dir):
+    staged, inbox = os.path.join(scratch_dir, "staged"), os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    _split_feed(spark, "support_tickets", staged)
+    odd = BankTables.parquet(spark, os.path.join(data_root(), "odd"))
+    state, ckpt = Warehouse(spark, os.path.join(scratch_dir, "state")), os.path.join(scratch_dir, "ckpt")
+    _move(staged, inbox, 0)
+    live = stream_branch_satisfaction(spark, inbox, odd, state, ckpt, available_now=False)
+    try:
+        live.query.processAllAvailable()
+        assert live.read().count() > 0
+    finally:
+        live.query.stop()
+    _move(staged, inbox, 1)
+    result = stream_branch_satisfaction(spark, inbox, odd, state, ckpt)
+    fed = BankTables.of(spark, accounts=odd.accounts, customers=odd.customers, support_tickets=spark.read.parquet(inbox))
+    counts = {r.branch_id: r.ticket_count for r in M.branch_satisfaction(fed).collect()}
+    assert {r.branch_id: r.ticket_count for r in result.collect()} == counts
+    with pytest.raises(ValueError, match="checkpoint"):
+        stream_branch_satisfaction(spark, inbox, odd, state, os.path.join(scratch_dir, "another"))

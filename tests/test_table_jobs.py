@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from branchlens import schemas
 from branchlens.plans import quality as Q
@@ -13,7 +16,7 @@ from branchlens.plans import reports as R
 from branchlens.plans import tables as TB
 from branchlens.sources import BankTables, Warehouse
 from cases import bundle
-from compare import duckdb_rows
+from compare import diff_rows, duckdb_rows
 from conftest import data_root
 
 
@@ -83,12 +86,69 @@ def test_empty_reports_are_stored_with_columns(spark, scratch_dir):
     assert wh.read("same_city_default_gap").columns == R.same_city_default_gap(bundle(spark)).columns
 
 
-def test_views_are_published_under_source_names(spark, odd_dir):
-    t = BankTables.parquet(spark, odd_dir)
-    counts = {r.view_name: r.row_count for r in TB.publish_report_views(spark, t).collect()}
+def _rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_views_give_the_reports_and_follow_the_tables(spark, odd_dir, scratch_dir):
+    for name in schemas.TABLE_NAMES:
+        spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet")).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    counts = {r.view_name: r.row_count for r in TB.publish_report_views(spark, scratch_dir).collect()}
     assert set(counts) == set(R.VIEW_NAMES.values())
     assert spark.sql("SELECT count(*) AS n FROM Status_Employee").first().n == counts["status_employee"]
-    assert counts["total_balance"] == R.top_branch_per_state(t).count()
+    reports = TB.report_frames(BankTables.parquet(spark, scratch_dir))
+    for report, view in R.VIEW_NAMES.items():
+        assert spark.table(view).columns == reports[report].columns
+        assert not diff_rows(_rows(spark.table(view)), _rows(reports[report])), view
+    accounts = os.path.join(scratch_dir, "accounts.parquet")
+    more = spark.read.parquet(os.path.join(odd_dir, "accounts.parquet"))
+    for mode, rows in (("append", more), ("overwrite", more.where("branch_id % 2 = 0"))):
+        rows.write.mode(mode).parquet(accounts)
+        fresh = _rows(R.top_branch_per_state(BankTables.parquet(spark, scratch_dir)))
+        assert not diff_rows(_rows(spark.sql("SELECT * FROM total_balance")), fresh), mode
+
+
+def test_quarantine_keeps_records_exactly(spark, scratch_dir):
+    at = dt.datetime(2024, 5, 1, 10, 0, 0, 123456)
+    row = (None, 7, at, None, 5411, Decimal("1.50"), "INR", 0, at)
+    t = BankTables.of(spark, card_transactions=spark.createDataFrame([row], schemas.schema("card_transactions")))
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    Q.validate_tables(t, wh, ["card_transactions"]).collect()
+    record = wh.read("quarantine").where("check_name = 'null_key'").first().record
+    assert set(json.loads(record)) == set(schemas.schema("card_transactions").names)
+    back = spark.createDataFrame([(record,)], "r string").select(F.from_json("r", schemas.schema("card_transactions")).alias("r")).select("r.*")
+    assert _rows(back) == _rows(t.card_transactions)
+
+
+def test_unchanged_tables_are_not_stored_again(spark, odd_dir, scratch_dir):
+    source = os.path.join(scratch_dir, "in")
+    for name in ("branches", "loans"):
+        spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet")).write.parquet(os.path.join(source, f"{name}.parquet"))
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    load = lambda: TB.load_tables(spark, source, wh, tables=["branches", "loans"], only_changed=True)
+    load()
+    load()
+    assert len(wh.commits("branches")) == len(wh.commits("loans")) == 1
+    extra = wh.read("loans").limit(3)
+    extra.write.mode("append").parquet(os.path.join(source, "loans.parquet"))
+    counts = {r.table_name: r.row_count for r in load().collect()}
+    assert len(wh.commits("branches")) == 1 and len(wh.commits("loans")) == 2
+    assert counts["loans"] == spark.read.parquet(os.path.join(odd_dir, "loans.parquet")).count() + 3
+
+
+def test_delivered_csv_files_load_exactly(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "transactions.csv"), "w", encoding="utf-8") as f:
+        f.write(
+            "txn_id,account_id,txn_date,txn_type,channel,amount,narration,posted_at\n"
+            '1,10,2024-01-02,Debit,ATM,12.50,"said ""no"", then left",2024-01-02 10:00:00\n'
+            '2,10,2024-01-03,Credit,Branch,3.00,"two\nlines, one field",2024-01-03 10:00:00\n'
+            "3,,2024-01-03,Fee,,1.00,,2024-01-03 10:00:00\n"
+        )
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    assert TB.load_tables(spark, scratch_dir, wh, source_format="csv", tables=["account_transactions"]).first().row_count == 3
+    stored = wh.read("account_transactions").orderBy("txn_id").collect()
+    assert [r.narration for r in stored] == ['said "no", then left', "two\nlines, one field", None]
+    assert stored[2].account_id is None and stored[0].amount == Decimal("12.50")
 
 
 def test_validation_counts_quarantine_and_clean_rows(spark, odd_dir, scratch_dir):
