@@ -11,7 +11,8 @@ threshold are linked, and linked documents form groups.  The steps:
 3. Signatures are compared batch by batch.  After each batch a pair is dropped
    once the posterior chance that it reaches the threshold falls below the
    accepted miss probability.
-4. What survives is confirmed on the full shingle sets.
+4. What survives is confirmed on the full shingle sets, each node with its most
+   similar hub first and with the others only while they are in different groups.
 5. Bucket members that are not yet in their hub's group are compared with every
    member of another group in that bucket, so no link between groups is missed.
 
@@ -96,10 +97,13 @@ def near_duplicate_groups(
     buckets = stored(members.join(shared, "bucket"), "members")
 
     bounds = least_matches(float(threshold), size, miss)
-    first = _likely(buckets.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), nodes, bounds)
-    nearest = first.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
-    links = _confirmed(nearest, plain, words, threshold)
-    groups = stored(connected_components(links), "groups")
+    hub_pairs = _likely(buckets.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), nodes, bounds)
+    hub_pairs = stored(hub_pairs, "hub-pairs")
+    nearest = hub_pairs.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
+    groups = stored(connected_components(_confirmed(nearest, plain, words, threshold)), "groups")
+    # Most groups are whole now; the other hubs that their members met join what is left apart.
+    apart = _with_group(_with_group(hub_pairs, groups, "a"), groups, "b").where("a_group <> b_group").select("a", "b")
+    groups = _joined(groups, _confirmed(apart, plain, words, threshold))
 
     grouped = _with_group(_with_group(buckets, groups, "node"), groups, "hub")
     outside = grouped.where("node_group <> hub_group").select("bucket", F.col("node").alias("a"), F.col("node_group").alias("a_group"))
@@ -109,9 +113,7 @@ def near_duplicate_groups(
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
     more = _confirmed(_likely(across, nodes, bounds).select("a", "b"), plain, words, threshold)
-    if not more.isEmpty():
-        stars = groups.where("node <> component").select(F.col("component").alias("a"), F.col("node").alias("b"))
-        groups = stored(connected_components(stars.union(more)), "groups")
+    groups = _joined(groups, more)
 
     nodes_of = stored(classes.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component")), "classes")
     out = sketches.select("doc_id", "n_shingles", "set_key").join(nodes_of, "set_key", "left")
@@ -121,6 +123,14 @@ def near_duplicate_groups(
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after further links."""
+    if links.isEmpty():
+        return groups
+    stars = groups.where("node <> component").select(F.col("component").alias("a"), F.col("node").alias("b"))
+    return stored(connected_components(stars.union(links)), "groups")
+
+
 def _sketches(plain: DataFrame, words: int, size: int) -> DataFrame:
     """``doc_id, n_shingles, set_key, bands, signature``; rows without shingles have nulls."""
 
