@@ -123,11 +123,13 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", *,
         return LanguageModel([], codes, np.zeros((FEATURES, 1)), codes)
     x = np.stack([np.frombuffer(v, dtype=np.float32) for _, v in sample])
     own = np.array([languages.index(lang) for lang, _ in sample])
+    del sample  # the driver holds the vectors once, as 32-bit numbers
     y = codes[own]
     # Each bit is a regularised least-squares classifier; languages weigh the same whatever their share of the sample.
-    weight = np.sqrt(1 / np.bincount(own)[own])[:, None]
-    xw = x * weight.astype(np.float32)
-    weights = xw.T @ np.linalg.solve(xw @ xw.T + 1e-4 * np.eye(len(x)), y * weight)
+    weight = np.sqrt(1 / np.bincount(own)[own])[:, None].astype(np.float32)
+    alike = (x @ x.T) * (weight * weight.T)
+    alike[np.diag_indices_from(alike)] += np.float32(1e-4)
+    weights = x.T @ (weight * np.linalg.solve(alike, y.astype(np.float32) * weight))
     right = (np.sign(x @ weights) == y).astype(float)
     trust = np.stack([right[own == k].mean(axis=0) for k in range(len(languages))])
     return LanguageModel(languages, codes, weights, trust / np.maximum(trust.sum(axis=1, keepdims=True), 1e-9))
