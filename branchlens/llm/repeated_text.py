@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from branchlens.llm.shingles import mix
 from branchlens.llm.storage import stored
 
-TRIGGER = 16
+TRIGGER = 24
 COVERED, OPEN = 1, 2
 _CODES = np.random.default_rng(5).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
