@@ -13,8 +13,12 @@ threshold are linked, and linked documents form groups.  The steps:
    accepted miss probability.
 4. What survives is confirmed on the full shingle sets, each node with its most
    similar hub first and with the others only while they are in different groups.
-5. Bucket members that are not yet in their hub's group are compared with every
-   member of another group in that bucket, so no link between groups is missed.
+5. Bucket members that are not yet in their hub's group may still be linked with
+   members of other groups.  Such a pair either shares a shingle that few of these
+   documents have, or differs at least by all the rare shingles of both.  The first
+   kind is found through the rare shingles, the second only where sizes and counts of
+   rare shingles leave room for the threshold.  So large groups of copies that are
+   just not similar enough give few pairs, and no link between groups is missed.
 
 A pair at the threshold is missed with at most about ``miss`` probability by the
 bands and by each signature batch; nothing is linked without confirmation.
@@ -38,6 +42,8 @@ from branchlens.llm.storage import stored
 
 ROWS_PER_BAND = 5
 SIGNATURE_BATCH = 24
+#: A shingle is rare if at most this many of the compared documents have it.
+RARE = 10
 
 
 def bands_for(threshold: float, miss: float) -> int:
@@ -108,10 +114,7 @@ def near_duplicate_groups(
     grouped = _with_group(_with_group(buckets, groups, "node"), groups, "hub")
     outside = grouped.where("node_group <> hub_group").select("bucket", F.col("node").alias("a"), F.col("node_group").alias("a_group"))
     others = stored(grouped.join(outside.select("bucket").distinct(), "bucket", "left_semi").select("bucket", F.col("node").alias("b"), F.col("node_group").alias("b_group")), "others")
-    across = (
-        stored(outside, "outside").join(others, "bucket").where("a_group <> b_group")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
+    across = _across(stored(outside, "outside"), others, plain, words, threshold)
     more = _confirmed(_likely(across, nodes, bounds).select("a", "b"), plain, words, threshold)
     groups = _joined(groups, more)
 
@@ -123,6 +126,48 @@ def near_duplicate_groups(
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _across(outside: DataFrame, others: DataFrame, plain: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """Pairs ``a, b`` of different groups that can reach the threshold, for ``outside`` members and the ``others`` of their buckets.
+
+    Documents of n and m shingles, r and q of them rare, that share no rare shingle have
+    at most ``c = min(n - r, m - q)`` in common, and a similarity of at most ``c / (n + m - c)``.
+    """
+    group = others.select("b", "b_group").distinct()
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                found = shingle_set(text.as_py(), words).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found)], ["node", "shingle"])
+
+    ids = group.select(F.col("b").alias("doc_id"))
+    owned = stored(plain.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(shingles, "node long, shingle long"), "shingles")
+    rare = stored(owned.join(owned.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE), "shingle"), "rare")
+    shared = rare.where("n > 1").join(group.withColumnsRenamed({"b": "node", "b_group": "group"}), "node").select("shingle", "node", "group")
+    through_rare = (
+        shared.withColumnsRenamed({"node": "a", "group": "a_group"}).join(shared.withColumnsRenamed({"node": "b", "group": "b_group"}), "shingle")
+        .where("a < b and a_group <> b_group").select("a", "b")
+    )
+
+    # A partner of a document has at most ``reach`` shingles.
+    up, down = threshold.numerator, threshold.denominator
+    common = owned.groupBy("node").agg(F.count("*").alias("size")).join(rare.groupBy("node").agg(F.count("*").alias("rare")), "node", "left")
+    sizes = stored(
+        common.select(
+            "node", "size", F.expr(f"(size - coalesce(rare, 0)) * {up + down} div {up} - size").alias("reach"),
+            F.floor(F.log("size") / (1.001 * math.log(down / up))).alias("scale"),  # partners differ by one at most
+        ).where(F.col("reach") * down >= F.col("size") * up),
+        "sizes",
+    )
+    right = stored(others.join(sizes.withColumnsRenamed({"node": "b", "size": "b_size", "reach": "b_reach"}), "b"), "right")
+    left = outside.join(sizes.withColumnsRenamed({"node": "a", "size": "a_size", "reach": "a_reach"}), "a")
+    left = left.withColumn("scale", F.explode(F.sequence(F.col("scale") - 1, F.col("scale") + 1)))
+    room = right.groupBy("bucket", "scale").agg(F.min("b_size").alias("least"), F.max("b_reach").alias("most"))
+    left = stored(left.join(room, ["bucket", "scale"]).where("least <= a_reach and a_size <= most"), "left")
+    within_bound = left.join(right, ["bucket", "scale"]).where("a_group <> b_group and b_size <= a_reach and a_size <= b_reach")
+    return within_bound.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(through_rare).distinct()
+
+
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups`` after further links."""
     if links.isEmpty():

@@ -39,20 +39,46 @@ def docs(spark):
     return spark.createDataFrame(_texts(), SCHEMA).repartition(4).cache()
 
 
-def test_near_duplicate_groups_equal_all_pairs(docs):
+def _groups_by_all_pairs(texts: dict[int, str | None], words: int, percent: int) -> set[tuple]:
+    """Near-duplicate groups from comparing every pair of texts."""
     sets = {}
-    for doc_id, text, *_ in _texts():
+    for doc_id, text in texts.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[doc_id] = {tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set()
+        sets[doc_id] = {tuple(w[i : i + words]) for i in range(max(1, len(w) - words + 1))} if w else set()
     group = {i: i for i in sets}
     for a, b in itertools.combinations(sorted(sets), 2):
         x, y = sets[a], sets[b]
-        if x and y and 100 * len(x & y) >= 85 * len(x | y):
+        if group[a] != group[b] and x and y and 100 * len(x & y) >= percent * len(x | y):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
+    return {(i, len(s), group[i], group[i] == i) for i, s in sets.items()}
+
+
+def test_near_duplicate_groups_equal_all_pairs(docs):
     found = near_duplicates.near_duplicate_groups(docs, words=3, threshold=Fraction(85, 100)).collect()
     assert len(found) == docs.count()
-    assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found} == {(i, len(s), group[i], group[i] == i) for i, s in sets.items()}
+    assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found} == _groups_by_all_pairs({i: t for i, t, *_ in _texts()}, 3, 85)
+
+
+@pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
+def test_copies_around_the_threshold_are_linked_like_all_pairs(spark, words, percent):
+    """Copies of one text with own edits, edits that few or many of them share, and missing ends."""
+    rng = random.Random(words)
+    base = rng.choices(WORDS, k=150)
+    common = [(rng.randrange(150), f"common{k}") for k in range(8)]
+    texts = {}
+    for i in range(400):
+        copy = list(base)
+        for at, word in rng.sample(common, rng.randrange(4)):
+            copy[at] = word
+        for _ in range(rng.randrange(12)):
+            copy[rng.randrange(150)] = f"own{rng.randrange(2000)}"
+        texts[i] = " ".join(copy[: 150 - rng.choice((0, 0, 5, 20, 60))])
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(rows, words=words, threshold=Fraction(percent, 100)).collect()
+    expected = _groups_by_all_pairs(texts, words, percent)
+    assert 20 < sum(kept for *_, kept in expected) < 380
+    assert {tuple(r) for r in found} == expected
 
 
 def test_signature_bounds_drop_a_pair_at_the_threshold_rarely():
