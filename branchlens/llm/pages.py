@@ -1,10 +1,11 @@
 """Main text of web pages, from the container that a host's pages agree on.
 
 Pages of one host share a template.  On every page the smallest container that
-holds most of the running text gets a vote for its path of tags and classes, with
-digits in names generalised.  Votes are summed per host in Spark, and each page is
-read again from its host's most voted path that it has.  A page without such a
-path is read from its own best container.
+holds all text outside links and boilerplate gets a vote for its path of tags and
+classes, with digits in names generalised.  Votes are summed per host in Spark, and
+each page is read again from the part that has its host's most voted path.  Headings,
+leads and further sections around that path belong to the article; only a separate
+block at the top of the page, where the host's other pages have no text, does not.
 """
 
 from __future__ import annotations
@@ -41,8 +42,10 @@ _OUTSIDE_WORDS = frozenset(
     "replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
 _WORD = re.compile(r"[a-z]+")
-#: A container must hold this share of the page's text outside links and boilerplate.
-MOST = 0.7
+#: Containers that are the page as a whole rather than a part of it.
+_PAGE = frozenset(("", "html", "body"))
+#: Parts of a page that hold its own content, whatever the host's other pages have there.
+_CONTENT = frozenset(("article", "main", "section"))
 
 
 def _parse(html: str) -> tuple[list[tuple[int, str, int]], list[tuple[str, int]]]:
@@ -112,7 +115,11 @@ def _parse(html: str) -> tuple[list[tuple[int, str, int]], list[tuple[str, int]]
         if tag in _CONTAINERS and not outside:
             containers.append((f"{containers[container][0]}/{tag}{classes}", container))
             container = len(containers) - 1
-        stack.append((tag, container, outside, link or tag == "a"))
+        if tag == "h1" or (tag == "a" and any(e[0] == "h1" for e in stack)):
+            link = False  # a linked title is text of the page
+        else:
+            link = link or tag == "a"
+        stack.append((tag, container, outside, link))
     add(html[at:])
     flush()
     return blocks, containers
@@ -128,33 +135,49 @@ def _held(blocks: list, containers: list) -> list[int]:
     return held
 
 
-def _best(held: list[int]) -> int:
-    """The last opened, so the innermost, container with most of the text."""
-    return max((k for k, n in enumerate(held) if n >= MOST * held[0]), default=0)
+def _tag(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
 
 
 def container_path(html: str | None) -> str | None:
-    """The path this page votes for; None for a page without text."""
+    """The path this page votes for; None for a page without text outside links."""
     blocks, containers = _parse(html or "")
     held = _held(blocks, containers)
-    return containers[_best(held)][0] if held[0] else None
+    # Containers that hold everything lie in each other, so the last opened is the smallest.
+    return containers[max(k for k, n in enumerate(held) if n == held[0])][0] if held[0] else None
 
 
 def main_text(html: str | None, paths: list[str] | None = None) -> str:
-    """Text below the first of ``paths`` that the page has, else below its best container; one line for each block."""
+    """The article's text, one line for each block, from the parts of the page that have the first of ``paths`` found in it.
+
+    Without such a path all parts count.  A part is read from its smallest container
+    with all its text outside links, or from the ``article`` around that.
+    """
     blocks, containers = _parse(html or "")
-    if not blocks:
-        return ""
     held = _held(blocks, containers)
-    places = Counter()
-    for k, (path, _) in enumerate(containers):
-        places[path] += held[k]
-    path = next((p for p in paths or () if places[p]), None)
-    roots = {k for k, c in enumerate(containers) if c[0] == path} if path is not None else {_best(held)}
-    inside = [k in roots for k in range(len(containers))]
+    if not held[0]:
+        return "\n".join(text for _, text, _ in blocks)
+    tags = [_tag(path) for path, _ in containers]
+    part = [0] * len(containers)  # the outermost container around each that is not the whole page
+    for k in range(1, len(containers)):
+        part[k] = part[containers[k][1]] or (0 if tags[k] in _PAGE else k)
+    places = {path: k for k, (path, _) in enumerate(containers) if held[k]}
+    path = next((p for p in paths or () if p in places), None)
+    agreed = {part[k] for k, c in enumerate(containers) if c[0] == path}
+    if path is None or 0 in agreed:
+        agreed = set(part)
+    smallest = {part[k]: k for k in range(len(containers)) if held[k] and held[k] == held[part[k]]}
+    roots = set()
+    for top, k in smallest.items():
+        if top and (top in agreed or tags[top] in _CONTENT):
+            around = [k]
+            while around[-1] != top:
+                around.append(containers[around[-1]][1])
+            roots.add(next((c for c in reversed(around) if tags[c] == "article"), k))
+    inside = [k in roots or not part[k] for k in range(len(containers))]
     for k in range(1, len(containers)):
-        inside[k] = inside[k] or inside[containers[k][1]]
-    return "\n".join(text for container, text, _ in blocks if inside[container])
+        inside[k] = inside[k] or (part[k] > 0 and part[containers[k][1]] > 0 and inside[containers[k][1]])
+    return "\n".join(text for container, text, letters in blocks if inside[container] and (letters or part[container]))
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", *, paths_per_host: int = 5) -> DataFrame:

@@ -58,6 +58,18 @@ def test_page_text_comes_from_the_path_a_host_agrees_on(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def test_page_text_keeps_what_stands_around_the_main_container(spark):
+    long = "The longest part of the story stands in a container of its own. " * 5
+    body = f'<div class="content"><p>{long}</p></div>'
+    whole = f'<html><body><div><a href="/">Menu</a></div><article><h2><a href="/1">Title</a></h2><p>Lead.</p>{body}<section class="more"><p>Second section.</p></section></article></body></html>'
+    plain = f"<html><body><article>{body}</article></body></html>"
+    loose = f'<html><body><div class="post"><h1><a href="/1">Title</a></h1>{body}</div></body></html>'
+    rows = [(0, "http://a.example/0", whole), (1, "http://b.example/1", whole), *[(n, f"http://b.example/{n}", plain) for n in range(2, 6)], (6, "http://c.example", loose)]
+    found = {r.page_id: r.text for r in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == found[1] == f"Title\nLead.\n{long.strip()}\nSecond section."
+    assert found[2] == long.strip() and found[6] == f"Title\n{long.strip()}"
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     rows = [(int(i), (rng.normal(size=8) * np.exp(rng.normal())).tolist() if i % 7 else [0.5] * 8) for i in range(600)]
