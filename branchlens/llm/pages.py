@@ -27,7 +27,7 @@ _TAG = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-z][a-z0-9:-]*)([^>]*)>",
     re.IGNORECASE | re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -104,11 +104,12 @@ def _parse(html: str) -> tuple[list[tuple[int, str, int]], list[tuple[str, int]]
         names, classes = set(), ""
         if attributes and not attributes.isspace():
             for name, *values in _ATTRIBUTE.findall(attributes):
-                value = "".join(values).lower()
-                names.update(_WORD.findall(value))
-                if name.lower() == "hidden":
-                    outside = True
-                elif name.lower() == "class":
+                name, value = name.lower(), "".join(values).lower()
+                if name in ("class", "id", "role"):
+                    names.update(_WORD.findall(value))
+                if name == "hidden" or (name == "aria-hidden" and value.strip() == "true"):
+                    outside = outside or tag not in ("html", "body")  # pages that a script reveals once loaded
+                elif name == "class":
                     classes = "." + ".".join(sorted(re.sub(r"\d+", "#", value).split()))
         own_header = tag == "header" and any(e[0] in ("article", "main") for e in stack)
         outside = outside or (tag in _OUTSIDE and not own_header) or (tag not in ("html", "body", "main", "article") and bool(names & _OUTSIDE_WORDS))

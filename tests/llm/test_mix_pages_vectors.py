@@ -70,6 +70,15 @@ def test_page_text_keeps_what_stands_around_the_main_container(spark):
     assert found[2] == long.strip() and found[6] == f"Title\n{long.strip()}"
 
 
+def test_only_a_hidden_attribute_hides_an_element():
+    shown = ('style="overflow:hidden"', 'aria-hidden="false"', "data-hidden", 'title="hidden id=menu"', "data-class='menu'", 'class="a"hidden-x=1')
+    for attributes in shown:
+        assert pages.main_text(f"<body {attributes}><div {attributes}><p>Text.</p></div></body>") == "Text.", attributes
+    for attributes in ("hidden", 'HIDDEN=""', 'class="a" hidden', "aria-hidden=true", 'aria-hidden="true"'):
+        assert pages.main_text(f"<body><div {attributes}><p>Secret.</p></div><p>Text.</p></body>") == "Text.", attributes
+    assert pages.main_text("<body hidden><p>Text.</p></body>") == "Text."
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     rows = [(int(i), (rng.normal(size=8) * np.exp(rng.normal())).tolist() if i % 7 else [0.5] * 8) for i in range(600)]
