@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -35,12 +36,14 @@ _INLINE = frozenset(
 _CONTAINERS = frozenset("html body main article section div td center".split())
 #: Elements that never belong to an article's text.
 _OUTSIDE = frozenset("head nav header footer aside form button select dialog menu iframe object audio video canvas".split())
-#: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
+#: First or last words of a class, id or role that mark menus, notices, adverts, comments and the like.
 _OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo promoted promotion related "
     "replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: A name with one of these words says what an element has or how it looks, as in ``with-sidebar`` or ``comments-open``.
+_STATES = frozenset("with without has have no not is show shows hide hides open opened closed enabled disabled".split())
 _WORD = re.compile(r"[a-z]+")
 #: Containers that are the page as a whole rather than a part of it.
 _PAGE = frozenset(("", "html", "body"))
@@ -48,12 +51,54 @@ _PAGE = frozenset(("", "html", "body"))
 _CONTENT = frozenset(("article", "main", "section"))
 
 
+@lru_cache(maxsize=4096)
+def _marks(attributes: str) -> tuple[bool, bool, bool, str]:
+    """Whether an element is hidden, is named as boilerplate, and by nothing but such words; and its classes for the path."""
+    hidden = named = entirely = False
+    classes = ""
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values).lower()
+        if name == "hidden" or (name == "aria-hidden" and value.strip() == "true"):
+            hidden = True
+        elif name in ("class", "id", "role"):
+            for one in value.split():
+                words = _WORD.findall(one.partition("--")[0])  # what follows two hyphens is a variant
+                if one == "site-header" or (name == "id" and one == "header"):
+                    named = entirely = True
+                elif words and _STATES.isdisjoint(words) and (words[0] in _OUTSIDE_WORDS or words[-1] in _OUTSIDE_WORDS):
+                    named, entirely = True, entirely or _OUTSIDE_WORDS.issuperset(words)
+            if name == "class":
+                classes = "." + ".".join(sorted(re.sub(r"\d+", "#", value).split()))
+    return hidden, named, entirely, classes
+
+
+def _left_out(marked: list[tuple[int, bool]], titled: set[int], letters: list[int]) -> list[bool]:
+    """Which elements named as boilerplate are that, rather than a wrapper of the article.
+
+    ``marked`` has the enclosing such element of each and whether its name has no other
+    words, ``titled`` those right around a title, ``main`` or ``article``, and ``letters``
+    the text of each outside the others.  Number 0 is the page.  A wrapper holds a title
+    and most of the text; without a title, all of it.
+    """
+    below, holds = list(letters), [k in titled for k in range(len(marked))]
+    for k in range(len(marked) - 1, 0, -1):
+        below[marked[k][0]] += below[k]
+        holds[marked[k][0]] |= holds[k]
+    out, kept = [False] * len(marked), letters[0]
+    for k in range(1, len(marked)):
+        around, entirely = marked[k]
+        out[k] = out[around] or not (below[k] > kept if holds[k] else not kept and not entirely)
+        kept += 0 if out[k] else letters[k]
+    return out
+
+
 def _parse(html: str) -> tuple[list[tuple[int, str, int]], list[tuple[str, int]]]:
     """Blocks ``(container, text, letters outside links)`` in page order, and containers ``(path, parent)``."""
     blocks: list[tuple[int, str, int]] = []
     containers: list[tuple[str, int]] = [("", -1)]
-    # Open elements: tag, container it belongs to, whether it is outside the article, whether it is a link.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    # Open elements: tag, container it belongs to, whether it is outside the article, whether it is a link, element named as boilerplate around it.
+    stack: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]
+    marked, titled, around = [(0, False)], set(), []
     parts: list[str] = []
     linked = 0
 
@@ -62,6 +107,7 @@ def _parse(html: str) -> tuple[list[tuple[int, str, int]], list[tuple[str, int]]
         text = " ".join(unescape("".join(parts)).split())
         if text:
             blocks.append((stack[-1][1], text, max(0, len(text) - linked)))
+            around.append(stack[-1][4])
         parts, linked = [], 0
 
     def add(text: str) -> None:
@@ -100,19 +146,18 @@ def _parse(html: str) -> tuple[list[tuple[int, str, int]], list[tuple[str, int]]
                     break
                 if stack[k][0] not in _INLINE:
                     break
-        _, container, outside, link = stack[-1]
-        names, classes = set(), ""
-        if attributes and not attributes.isspace():
-            for name, *values in _ATTRIBUTE.findall(attributes):
-                name, value = name.lower(), "".join(values).lower()
-                if name in ("class", "id", "role"):
-                    names.update(_WORD.findall(value))
-                if name == "hidden" or (name == "aria-hidden" and value.strip() == "true"):
-                    outside = outside or tag not in ("html", "body")  # pages that a script reveals once loaded
-                elif name == "class":
-                    classes = "." + ".".join(sorted(re.sub(r"\d+", "#", value).split()))
+        _, container, outside, link, mark = stack[-1]
+        hidden, named, entirely, classes = _marks(attributes) if attributes and not attributes.isspace() else (False, False, False, "")
         own_header = tag == "header" and any(e[0] in ("article", "main") for e in stack)
-        outside = outside or (tag in _OUTSIDE and not own_header) or (tag not in ("html", "body", "main", "article") and bool(names & _OUTSIDE_WORDS))
+        outside = outside or (tag in _OUTSIDE and not own_header)
+        outside = outside or (hidden and tag not in ("html", "body"))  # a script reveals such pages once loaded
+        if named and tag in _INLINE:
+            outside = True
+        elif named and not outside and tag not in ("html", "body", "main", "article"):
+            marked.append((mark, entirely))
+            mark = len(marked) - 1
+        if tag in ("h1", "main", "article") and not outside and not named:
+            titled.add(mark)
         if tag in _CONTAINERS and not outside:
             containers.append((f"{containers[container][0]}/{tag}{classes}", container))
             container = len(containers) - 1
@@ -120,9 +165,15 @@ def _parse(html: str) -> tuple[list[tuple[int, str, int]], list[tuple[str, int]]
             link = False  # a linked title is text of the page
         else:
             link = link or tag == "a"
-        stack.append((tag, container, outside, link))
+        stack.append((tag, container, outside, link, mark))
     add(html[at:])
     flush()
+    if len(marked) > 1:
+        letters = [0] * len(marked)
+        for k, (_, _, n) in zip(around, blocks):
+            letters[k] += n
+        out = _left_out(marked, titled, letters)
+        blocks = [block for k, block in zip(around, blocks) if not out[k]]
     return blocks, containers
 
 

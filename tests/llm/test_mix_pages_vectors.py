@@ -79,6 +79,18 @@ def test_only_a_hidden_attribute_hides_an_element():
     assert pages.main_text("<body hidden><p>Text.</p></body>") == "Text."
 
 
+def test_layout_wrappers_named_after_boilerplate_keep_the_article():
+    story = "<h1>Title</h1><p>The story itself.</p>"
+    talk = '<div class="comments-area"><p>' + "A reader has a lot to say. " * 9 + "</p></div>"
+    for name in ("container with-sidebar", "post has-comments", "no-ads", "post comments-open", "layout--sidebar", "page-sidebar", "social-page"):
+        page = f'<body><div class="{name}">{story}{talk}<div id="left-sidebar"><p>Aside.</p></div></div><div>2024</div></body>'
+        assert pages.main_text(page) == "Title\nThe story itself.\n2024", name
+    assert pages.main_text('<body><div class="social-page"><p>No title.</p></div></body>') == "No title."
+    for name in ("sidebar", "cookie-notice", "related-posts", "site-footer", "share"):
+        assert pages.main_text(f'<body><div>{story}</div><div class="{name}"><p>{"Left out. " * 9}</p></div></body>') == "Title\nThe story itself.", name
+    assert pages.main_text('<body><div class="cookie-notice"><p>We use them.</p></div></body>') == ""
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     rows = [(int(i), (rng.normal(size=8) * np.exp(rng.normal())).tolist() if i % 7 else [0.5] * 8) for i in range(600)]
