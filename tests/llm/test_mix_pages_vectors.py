@@ -120,3 +120,14 @@ def test_secret_scan_tells_keys_from_digests(spark):
     docs = spark.createDataFrame([(1, f"set api_key = {key} now"), (2, f"see commit {other} today"), (3, None), (4, ""), (5, "word " * 5000)], "doc_id long, text string")
     found = secrets.find_secrets(docs, model).collect()
     assert [(r.doc_id, r.word, r.n_chars) for r in found] == [(1, 3, 40)]
+
+
+def test_every_run_of_a_word_is_a_candidate_with_its_own_context(spark):
+    # The keys are made up for the test.
+    key, other, letters = "0123456789abcdef0123456789abcdef01234567", "fedcba9876543210fedc", "QwErTzUiOpAsDfGhJkLy"
+    texts = [f'{{"id":"1234567890123456","token":"{key}"}}', f"a={key};secret_access_key={other}==", f"see {letters} now", f"{'x,' * 500}{key}," * 50]
+    found = secrets.candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.before, r.raw, r.after) for r in found if r.doc_id == 0] == [('"id":', '"1234567890123456"', ""), ('"token":', f'"{key}"', "")]
+    assert [(r.before, r.raw) for r in found if r.doc_id == 1] == [("a=", key), (";", "secret_access_key"), ("secret_access_key=", f"{other}==")]
+    assert [(r.word, r.before, r.raw, r.after) for r in found if r.doc_id == 2] == [(1, "see", letters, "now")]
+    assert [r.raw for r in found if r.doc_id == 3] == [key] * 50
