@@ -97,15 +97,16 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", *, per_language: int = 400, seed: int = 7) -> LanguageModel:
-    """Fit the bit classifiers on about ``per_language`` texts of each language.
+    """Fit the bit classifiers on about ``per_language`` distinct texts of each language.
 
-    The texts are drawn by a seeded hash of their content.  Each is reduced to a vector of
+    The texts are drawn by a seeded hash of their content, and copies count once.  Each is reduced to a vector of
     fixed size in Spark, so the driver gets at most that many bounded vectors per
     language.  Rows with a null text, no letters or a null language teach nothing.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    place = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000))
+    rows = rows.withColumn("content", F.xxhash64("text", F.lit(seed)))
+    sizes = {r.lang: r.n for r in rows.select("lang", "content").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    place = F.pmod("content", F.lit(1_000_000))
     drawn = F.lit(False)
     for lang, n in sizes.items():
         drawn = drawn | ((F.col("lang") == lang) & (place < min(1_000_000, 1_000_000 * per_language // n + 1)))
@@ -116,7 +117,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", *,
             langs, values = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(values, pa.binary())], ["lang", "v"])
 
-    sample = sorted((r.lang, bytes(r.v)) for r in rows.where(drawn).mapInArrow(vectors, "lang string, v binary").toLocalIterator())
+    texts = rows.where(drawn).dropDuplicates(["lang", "content"]).select("text", "lang")
+    sample = sorted((r.lang, bytes(r.v)) for r in texts.mapInArrow(vectors, "lang string, v binary").toLocalIterator())
     languages = sorted({lang for lang, _ in sample})
     codes = codewords(len(languages))
     if not sample:

@@ -185,6 +185,15 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.language.score <= 1 for r in found)
 
 
+def test_copies_of_a_training_text_count_once(spark, monkeypatch):
+    sizes, solve = [], np.linalg.solve
+    monkeypatch.setattr(language.np.linalg, "solve", lambda a, b: sizes.append(len(a)) or solve(a, b))
+    for texts, copies in ((5, 8), (40, 50)):
+        rows = spark.createDataFrame([(f"{WORDS[n]} {lang * 3}", lang) for n in range(texts) for lang in ("aa", "bb")], "text string, lang string")
+        model = language.fit(rows.crossJoin(spark.range(copies)), per_language=40)
+        assert model.languages == ["aa", "bb"] and sizes.pop() == 2 * texts
+
+
 def test_empty_tables_give_empty_results(docs, scratch_dir):
     none = docs.where("doc_id < 0")
     spec = token_counts.read_tokenizer("byte_bpe_50k.json")
