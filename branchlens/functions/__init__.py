@@ -11,6 +11,7 @@ from branchlens.functions.columns import (
     percent,
     round2,
     truncated_mean,
+    utc_date,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "percent",
     "round2",
     "truncated_mean",
+    "utc_date",
 ]

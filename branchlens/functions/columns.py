@@ -39,6 +39,11 @@ def is_loan_officer(role: str | Column = "role") -> Column:
     return label(role) == LOAN_OFFICER_ROLE
 
 
+def utc_date(c: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
 def exact_mean(c: str | Column) -> Column:
     """Mean of the non-NULL values as a double: the exact sum divided by the count.
 

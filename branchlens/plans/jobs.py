@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.plans import analysis as A
 from branchlens.plans import dashboard as D
+from branchlens.plans import loan_status as L
 from branchlens.plans import metrics as M
 from branchlens.plans import quality as Q
 from branchlens.plans import reports as R
@@ -108,6 +109,15 @@ def tenure_default_quadrants(spark, data_dir): return A.tenure_default_quadrants
 def attribution_disagreement(spark, data_dir): return A.attribution_disagreement(_t(spark, data_dir))
 
 
+# Loan status feed ------------------------------------------------------------
+def branch_default_history(spark, data_dir): return L.branch_default_history(_t(spark, data_dir))
+
+
+def loan_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history of every loan's status and branch, and return the stored table."""
+    return L.store_loan_status_history(_t(spark, data_dir), warehouse_for(spark, data_dir))
+
+
 # Tables, warehouse and views -------------------------------------------------
 def table_row_counts(spark, data_dir): return TB.table_row_counts(_t(spark, data_dir))
 def table_preview(spark, data_dir): return TB.table_preview(_t(spark, data_dir).accounts)
@@ -188,3 +198,8 @@ def stream_loan_repayment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stream_loan_repayment_mix(
         spark, table_path(data_dir, "loan_payments"), _t(spark, data_dir).loans, Warehouse(spark, root), ckpt
     )
+
+
+def stream_loan_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, ckpt = _stream_paths(spark, data_dir, "loan_default_rate")
+    return S.stream_loan_default_rate(spark, table_path(data_dir, "loan_status_changes"), Warehouse(spark, root), ckpt)

@@ -1,4 +1,4 @@
-"""Declared schemas of the ten bank tables.
+"""Declared schemas of the ten bank tables and of the loan status feed.
 
 Every column listed here is required; readers match columns by name, ignoring
 case, cast them to the declared type and pass any extra column through.
@@ -109,9 +109,20 @@ _COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
         ("method", T.StringType()),
         ("payment_status", T.StringType()),
     ],
+    "loan_status_changes": [
+        ("change_id", T.LongType()),
+        ("loan_id", T.LongType()),
+        ("branch_id", T.LongType()),
+        ("status", T.StringType()),
+        ("changed_at", T.TimestampType()),
+        ("posted_at", T.TimestampType()),
+    ],
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(_COLUMNS)
+# Change feeds that come beside the ten tables; loading and validation leave them out.
+FEED_NAMES: tuple[str, ...] = ("loan_status_changes",)
+TABLE_NAMES: tuple[str, ...] = tuple(t for t in _COLUMNS if t not in FEED_NAMES)
+SOURCE_NAMES: tuple[str, ...] = TABLE_NAMES + FEED_NAMES
 
 # References checked by validation: (table, column) -> (parent table, parent id).
 REFERENCES: dict[tuple[str, str], tuple[str, str]] = {
@@ -133,7 +144,7 @@ def columns(table: str) -> list[tuple[str, T.DataType]]:
     try:
         return list(_COLUMNS[table])
     except KeyError:
-        raise ValueError(f"unknown table {table!r}; expected one of {', '.join(TABLE_NAMES)}") from None
+        raise ValueError(f"unknown table {table!r}; expected one of {', '.join(SOURCE_NAMES)}") from None
 
 
 def schema(table: str) -> T.StructType:

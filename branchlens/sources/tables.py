@@ -75,25 +75,25 @@ def csv_path(spark: SparkSession, directory: str, table: str) -> str:
 
 
 class BankTables:
-    """A bundle of the ten bank tables as lazy DataFrames.
+    """A bundle of the bank's tables and feeds as lazy DataFrames.
 
     Build one from a folder (:meth:`parquet`, :meth:`csv`) or from DataFrames
     (:meth:`of`).  Access tables by attribute (``tables.accounts``) or name.
     """
 
     def __init__(self, frames: Mapping[str, DataFrame]):
-        unknown = set(frames) - set(schemas.TABLE_NAMES)
+        unknown = set(frames) - set(schemas.SOURCE_NAMES)
         if unknown:
             raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
         self._frames = dict(frames)
 
     @classmethod
-    def parquet(cls, spark: SparkSession, directory: str, tables: Iterable[str] = schemas.TABLE_NAMES) -> BankTables:
+    def parquet(cls, spark: SparkSession, directory: str, tables: Iterable[str] = schemas.SOURCE_NAMES) -> BankTables:
         """Tables stored as ``<directory>/<name>.parquet``; the files are not opened until used."""
         return cls({t: _LazyTable(lambda t=t: read_parquet_table(spark, table_path(directory, t), t)) for t in tables})
 
     @classmethod
-    def csv(cls, spark: SparkSession, directory: str, tables: Iterable[str] = schemas.TABLE_NAMES, **options: str) -> BankTables:
+    def csv(cls, spark: SparkSession, directory: str, tables: Iterable[str] = schemas.SOURCE_NAMES, **options: str) -> BankTables:
         """Tables stored as ``<directory>/<name>.csv`` with a header row."""
         return cls({t: _LazyTable(lambda t=t: read_csv_table(spark, csv_path(spark, directory, t), t, **options)) for t in tables})
 
@@ -101,7 +101,7 @@ class BankTables:
     def of(cls, spark: SparkSession, **frames: DataFrame) -> BankTables:
         """Tables given as DataFrames; missing tables are empty with the declared schema."""
         full = {}
-        for t in schemas.TABLE_NAMES:
+        for t in schemas.SOURCE_NAMES:
             df = frames.get(t)
             full[t] = conform(df, t) if df is not None else spark.createDataFrame([], schemas.schema(t))
         return cls(full)
@@ -122,7 +122,7 @@ class BankTables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        if name in schemas.TABLE_NAMES:
+        if name in schemas.SOURCE_NAMES:
             return self.table(name)
         raise AttributeError(name)
 

@@ -3,10 +3,9 @@
 Each micro-batch is reduced to mergeable partial sums (amount, row counts,
 flag counts, score sums) at the grain of its key, joined to a fixed lookup,
 rolled up to the branch and merged with the running totals.  The totals are
-a versioned warehouse table whose version is the micro-batch id: a batch that
-Spark replays after a failure finds its version committed and is skipped, so
-nothing is counted twice, and the checkpoint keeps the source offsets so
-nothing is lost.  No event-time watermark is used, because postings may
+stored once per micro-batch under its number: a batch that Spark replays after a
+failure finds its totals committed and is skipped, so nothing is counted twice,
+and the checkpoint keeps the source offsets so nothing is lost.  No event-time watermark is used, because postings may
 arrive weeks late and must still count in their own month; the totals are
 bounded by branches times months, not by the feed.
 
@@ -31,7 +30,12 @@ from branchlens.streaming.ingest import feed_stream
 
 
 class IncrementalTotals:
-    """Running sums per key, merged batch by batch into a versioned warehouse table."""
+    """Running sums per key, merged batch by batch; each batch leaves one stored table of totals.
+
+    A batch is committed by an empty file in a folder named after its number.  Batches
+    are numbered without gaps, so a few probes find the newest one and no list of all
+    earlier batches is ever read, however long the stream has run.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str, keys: dict[str, str], sums: dict[str, str]):
         self.warehouse = warehouse
@@ -39,20 +43,43 @@ class IncrementalTotals:
         self.key_types = dict(keys)  # key column -> Spark SQL type
         self.keys = list(keys)
         self.sums = dict(sums)  # total column -> Spark SQL type
+        self._newest = -1
+
+    def _table(self, batch_id: int) -> str:
+        return f"{self.name}/{batch_id:012d}"
+
+    def _committed(self, batch_id: int) -> bool:
+        return self.warehouse.exists(self._table(batch_id))
+
+    def newest_batch(self) -> int:
+        """Number of the last committed batch, -1 before the first."""
+        low, step = self._newest, 1
+        while self._committed(low + step):
+            low, step = low + step, step * 2
+        while step > 1:
+            step //= 2
+            if self._committed(low + step):
+                low += step
+        self._newest = low
+        return low
 
     def merge(self, partial: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
-        if self.warehouse.has_version(self.name, version):
+        """Add the sums of a batch; one that is committed already is left as it is."""
+        newest = self.newest_batch()
+        if batch_id <= newest:
             return
-        if self.warehouse.exists(self.name):
-            partial = self.warehouse.read(self.name).unionByName(partial)
+        if batch_id > newest + 1:
+            raise ValueError(f"{self.name} ends at batch {newest}, so batch {batch_id} can't follow; its earlier totals are gone")
+        if newest >= 0:
+            partial = self.warehouse.read(self._table(newest)).unionByName(partial)
         totals = partial.groupBy(*self.keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in self.sums.items()])
-        self.warehouse.write(self.name, totals, version=version)
+        self.warehouse.write(self._table(batch_id), totals)
 
     def read(self) -> DataFrame:
         """The current totals; empty, with the stored schema, before the first batch."""
-        if self.warehouse.exists(self.name):
-            return self.warehouse.read(self.name)
+        newest = self.newest_batch()
+        if newest >= 0:
+            return self.warehouse.read(self._table(newest))
         ddl = ", ".join(f"{c} {t}" for c, t in {**self.key_types, **self.sums}.items())
         return self.warehouse.spark.createDataFrame([], ddl)
 
@@ -64,7 +91,7 @@ class LiveFigures(NamedTuple):
     read: Callable[[], DataFrame]
 
 
-def _run(
+def run_totals(
     stream: DataFrame,
     reduce_batch: Callable[[DataFrame], DataFrame],
     totals: IncrementalTotals,
@@ -73,7 +100,7 @@ def _run(
     figures: Callable[[DataFrame], DataFrame],
 ) -> DataFrame | LiveFigures:
     """Start the stream; with ``available_now`` take in what has arrived and return the figures."""
-    if totals.warehouse.exists(totals.name) and not totals.warehouse.has_folder(checkpoint):
+    if totals.newest_batch() >= 0 and not totals.warehouse.has_folder(checkpoint):
         # Batches are numbered by the checkpoint; a new one would start at 0 and its batches pass for known ones.
         raise ValueError(f"{totals.name} has totals, but its checkpoint {checkpoint} is gone; start with new state or restore it")
 
@@ -83,7 +110,7 @@ def _run(
     def read() -> DataFrame:
         return figures(totals.read())
 
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if not available_now:
         return LiveFigures(writer.trigger(processingTime="1 minute").start(), read)
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -114,7 +141,7 @@ def stream_monthly_transaction_volume(
     def reduce_batch(batch: DataFrame) -> DataFrame:
         return M.transaction_volume(batch, lookup)
 
-    return _run(stream, reduce_batch, totals, checkpoint, available_now, lambda t: t.select("branch_id", "txn_month", "amount", "txn_count"))
+    return run_totals(stream, reduce_batch, totals, checkpoint, available_now, lambda t: t.select("branch_id", "txn_month", "amount", "txn_count"))
 
 
 def stream_branch_fraud_rate(
@@ -134,7 +161,7 @@ def stream_branch_fraud_rate(
     def reduce_batch(batch: DataFrame) -> DataFrame:
         return M.fraud_counts_per_branch(M.fraud_counts_per_card(batch), lookup)
 
-    return _run(stream, reduce_batch, totals, checkpoint, available_now, lambda t: t.select("branch_id", "txn_count", "flagged", percent("flagged", "judged").alias("fraud_rate")))
+    return run_totals(stream, reduce_batch, totals, checkpoint, available_now, lambda t: t.select("branch_id", "txn_count", "flagged", percent("flagged", "judged").alias("fraud_rate")))
 
 
 def stream_branch_satisfaction(
@@ -166,7 +193,7 @@ def stream_branch_satisfaction(
         )
 
     mean: Column = F.try_divide(F.col("score_sum").cast("double"), F.col("scored").cast("double"))
-    return _run(
+    return run_totals(
         stream, reduce_batch, totals, checkpoint, available_now,
         lambda t: t.select("branch_id", "ticket_count", mean.alias("avg_satisfaction")),
     )
@@ -196,4 +223,4 @@ def stream_loan_repayment_mix(
     def reduce_batch(batch: DataFrame) -> DataFrame:
         return M.repayments_per_branch(M.repayments_per_loan(batch), lookup)
 
-    return _run(stream, reduce_batch, totals, checkpoint, available_now, M.repayment_shares)
+    return run_totals(stream, reduce_batch, totals, checkpoint, available_now, M.repayment_shares)

@@ -13,6 +13,9 @@ restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +29,17 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, as it outgrows an executor's memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+
+
 def row_fingerprint(columns: list[str]) -> Column:
     """SHA-256 over an exact JSON encoding of all ``columns``; only rows equal in each, NULLs and microseconds included, share it."""
     return F.unhex(F.sha2(exact_json(*columns), 256))
@@ -56,8 +70,7 @@ def start_ingest(
 
     ``trigger`` is passed to the stream writer (``processingTime="1 minute"`` by
     default).  The running query is the caller's to await or stop;
-    :func:`stored_feed` reads what it has stored so far.  Fingerprints are kept in
-    RocksDB, as they outgrow an executor's memory.
+    :func:`stored_feed` reads what it has stored so far.
     """
     stream = feed_stream(spark, source, schemas.schema(table), max_files_per_trigger)
     keyed = stream.withColumn("_fingerprint", row_fingerprint(stream.columns))
@@ -67,12 +80,8 @@ def start_ingest(
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "1 minute"}))
     )
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
+    with rocksdb_state(spark):
         return writer.start()
-    finally:
-        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
 
 
 def stored_feed(spark: SparkSession, table: str, output: str) -> DataFrame:

@@ -15,7 +15,7 @@ from branchlens import schemas
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in schemas.TABLE_NAMES:
+    for table in schemas.SOURCE_NAMES:
         path = os.path.join(data_dir, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
