@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.plans import analysis as A
 from branchlens.plans import dashboard as D
+from branchlens.plans import default_scores
 from branchlens.plans import loan_status as L
 from branchlens.plans import metrics as M
+from branchlens.plans import purchases
 from branchlens.plans import quality as Q
 from branchlens.plans import reports as R
 from branchlens.plans import tables as TB
@@ -118,6 +120,15 @@ def loan_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.store_loan_status_history(_t(spark, data_dir), warehouse_for(spark, data_dir))
 
 
+# Cards and loans under review -------------------------------------------------
+def unusual_card_purchases(spark, data_dir): return purchases.unusual_card_purchases(_t(spark, data_dir))
+
+
+def loan_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every loan, storing how well the model ranks loans it has not seen in the warehouse."""
+    return default_scores.loan_default_scores(_t(spark, data_dir), warehouse_for(spark, data_dir))
+
+
 # Tables, warehouse and views -------------------------------------------------
 def table_row_counts(spark, data_dir): return TB.table_row_counts(_t(spark, data_dir))
 def table_preview(spark, data_dir): return TB.table_preview(_t(spark, data_dir).accounts)

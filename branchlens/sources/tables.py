@@ -9,10 +9,12 @@ the columns it needs, Catalyst prunes the Parquet scan to those columns.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from branchlens import schemas
 
@@ -45,18 +47,27 @@ def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(path), table)
 
 
+def _utc_unless_zoned(text: Column) -> Column:
+    """Mark a time without a zone as UTC, so the session's time zone doesn't shift it."""
+    return F.when(text.rlike(r"[ T]\d+:\d+(:\d+(\.\d+)?)?\s*$"), F.concat(F.rtrim(text), F.lit("Z"))).otherwise(text)
+
+
 def read_csv_table(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
     """Read one table from CSV with a header row, every field as text, then conform it.
 
-    Values are cast by column name, so the file's column order is irrelevant.
-    Empty fields become NULL.  Quoted fields may hold commas, line breaks and
-    doubled quotes; because of the line breaks one file is read by one task, so
-    large tables should come as folders of many files.
+    ``path`` is a file or a folder of files.  Values are cast by column name, so the
+    column order is irrelevant.  An empty field is NULL, a quoted empty one is empty
+    text; times without a zone are UTC.  Quoted fields may hold commas, line breaks and
+    doubled quotes; because of the line breaks one file is read by one task, so large
+    tables should come as folders of many files.
     """
-    reader = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"')
+    null_mark = uuid.uuid4().hex  # made anew for each read, so no field can hold it
+    reader = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"', nullValue=null_mark, emptyValue="")
     for key, value in options.items():
         reader = reader.option(key, value)
-    return conform(reader.csv(path), table)
+    delivered = reader.csv(path)
+    times = {name.lower() for name, dtype in schemas.columns(table) if isinstance(dtype, T.TimestampType)}
+    return conform(delivered.withColumns({c: _utc_unless_zoned(F.col(f"`{c}`")) for c in delivered.columns if c.lower() in times}), table)
 
 
 def table_path(directory: str, table: str, extension: str = "parquet") -> str:

@@ -96,3 +96,14 @@ def test_plain_session_can_store_tables_and_paths_name_one_area(scratch_dir):
         assert run.returncode == 0, run.stderr[-2000:]
         areas.add(run.stdout.split("AREA")[-1].strip())
     assert len(areas) == 1
+
+
+def test_csv_tells_null_from_empty_text_and_reads_times_as_utc(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "support_tickets.csv"), "w", newline="", encoding="utf-8") as f:
+        f.write("description,Ticket_Id,customer_id,opened_at,closed_at,category,channel,satisfaction_score\n")
+        f.write('"",1,,2024-01-02 03:04:05.000006,2024-01-02T03:04:05+01:00," a ""b"", \\ \r\n",,5\n,2,7,,,NULL,"",\n')
+    first, second = BankTables.csv(spark, scratch_dir).support_tickets.orderBy("ticket_id").selectExpr(
+        "description", "category", "channel", "unix_micros(opened_at)", "unix_micros(closed_at)", "satisfaction_score"
+    ).collect()
+    assert tuple(first) == ("", ' a "b", \\ \r\n', None, 1704164645000006, 1704161045000000, 5)
+    assert tuple(second) == (None, "NULL", "", None, None, None)
