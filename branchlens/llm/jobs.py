@@ -13,13 +13,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.llm import decontamination, language, mixing, near_duplicates, packing, pages, repeated_text, token_counts, vector_search
+from branchlens.llm import decontamination, language, mixing, near_duplicates, packing, pages, repeated_text, source_divergence, token_counts, url_filter, vector_search
 from branchlens.session import shared_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Weights of the training mix; sources of one language share alike.
 MIX_WEIGHTS = {"layout": {"prose": 9.0, "table": 1.0}, "lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
 
+#: Pages that the crawl takes or leaves, as (host, path, action); all that no entry fits are taken.
+URL_ENTRIES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
@@ -80,3 +89,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector."""
     return vector_search.top_matches(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL judged by the crawl's allow and block entries."""
+    entries = spark.createDataFrame(URL_ENTRIES, "host string, path string, action string")
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), entries)
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return source_divergence.source_divergence(read(spark, data_dir, "documents"))
