@@ -7,7 +7,9 @@ threshold are linked, and linked documents form groups.  The steps:
    Documents with the same set are one node from here on.
 2. Signatures are cut into bands; nodes that agree on a band share a bucket.
    Every bucket has a hub, and each node is compared with the hubs it meets, not
-   with all other members, so a bucket of n nodes gives n pairs.
+   with all other members, so a bucket of n nodes gives n pairs.  The hub is the member
+   that meets most others over all its buckets: among the copies of a text with small
+   changes that is the text itself, to which more of them are similar than to any copy.
 3. Signatures are compared batch by batch.  After each batch a pair is dropped
    once the posterior chance that it reaches the threshold falls below the
    accepted miss probability.
@@ -94,13 +96,11 @@ def near_duplicate_groups(
         "nodes",
     )
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = stored(
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", "bucket").alias("order"), "node")).alias("hub"))
-        .where("n > 1").select("bucket", F.col("hub.node").alias("hub")),
-        "buckets",
-    )
-    buckets = stored(members.join(shared, "bucket"), "members")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    met = stored(members.join(shared, "bucket"), "shared-buckets")
+    central = met.join(met.groupBy("node").agg(F.sum("n").alias("met")), "node")
+    hubs = central.groupBy("bucket").agg(F.max(F.struct("met", F.xxhash64("node").alias("order"), "node")).alias("hub"))
+    buckets = stored(met.select("node", "bucket").join(hubs.select("bucket", F.col("hub.node").alias("hub")), "bucket"), "members")
 
     bounds = least_matches(float(threshold), size, miss)
     hub_pairs = _likely(buckets.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), nodes, bounds)
