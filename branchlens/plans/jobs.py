@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from branchlens.plans import analysis as A
 from branchlens.plans import dashboard as D
 from branchlens.plans import default_scores
+from branchlens.plans import holdings
 from branchlens.plans import loan_status as L
 from branchlens.plans import metrics as M
 from branchlens.plans import purchases
@@ -111,6 +112,12 @@ def tenure_default_quadrants(spark, data_dir): return A.tenure_default_quadrants
 def attribution_disagreement(spark, data_dir): return A.attribution_disagreement(_t(spark, data_dir))
 
 
+# Customers and accounts ------------------------------------------------------
+def customer_profile(spark, data_dir): return holdings.customer_profile(_t(spark, data_dir))
+def dormant_accounts(spark, data_dir): return holdings.dormant_accounts(_t(spark, data_dir))
+def account_statements(spark, data_dir): return holdings.account_statements(_t(spark, data_dir))
+
+
 # Loan status feed ------------------------------------------------------------
 def branch_default_history(spark, data_dir): return L.branch_default_history(_t(spark, data_dir))
 
@@ -122,6 +129,8 @@ def loan_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Cards and loans under review -------------------------------------------------
 def unusual_card_purchases(spark, data_dir): return purchases.unusual_card_purchases(_t(spark, data_dir))
+def card_theft_points(spark, data_dir): return purchases.card_theft_points(_t(spark, data_dir))
+def loan_arrears(spark, data_dir): return holdings.loan_arrears(_t(spark, data_dir))
 
 
 def loan_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Card purchases judged against what the same card had spent before."""
+"""Card purchases judged by what the same card did before and after."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchlens.functions import label
+from branchlens.functions import label, percent
 from branchlens.sources import BankTables
 
 #: A card with more purchases than this, and than one in 100,000 of all, is worked on in slices of an hour.
@@ -68,3 +68,21 @@ def unusual_card_purchases(t: BankTables, at_least: int = 30, deviations: float
         figures.withColumn("earlier_stddev", deviation).drop("_spread")
         .where(F.col("amount").cast("double") > F.col("earlier_mean") + deviations * F.col("earlier_stddev"))
     )
+
+
+def card_theft_points(t: BankTables, days: int = 30) -> DataFrame:
+    """Merchants by how many of the cards used there met their first fraud within ``days`` afterwards.
+
+    Purchases before a card's first fraud count, or all of them if it has none.  A card
+    counts once per merchant however often it was used there.  Merchant names are
+    matched in lower case without blanks at either end.
+    """
+    first = t.card_transactions.where("is_fraud = 1").groupBy("card_id").agg(F.min("txn_ts").alias("first_fraud"))
+    visits = (
+        t.card_transactions.where("card_id is not null and txn_ts is not null and merchant_name is not null")
+        .join(first, "card_id", "left").where("first_fraud is null or txn_ts < first_fraud")
+    )
+    soon = F.unix_micros("first_fraud") - F.unix_micros("txn_ts") <= days * 24 * _HOUR
+    per_card = visits.groupBy(F.lower(F.trim("merchant_name")).alias("merchant"), "card_id").agg(F.max(F.coalesce(soon, F.lit(False))).alias("hit"))
+    merchants = per_card.groupBy("merchant").agg(F.count(F.lit(1)).alias("cards_seen"), F.count_if("hit").alias("cards_hit"))
+    return merchants.withColumn("hit_share", percent("cards_hit", "cards_seen"))
