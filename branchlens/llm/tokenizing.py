@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import tiktoken
@@ -11,6 +12,10 @@ from tokenizers import Tokenizer
 #: How byte-level tokenizers split a text before merging bytes (the pattern published with GPT-2).
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that ``tiktoken`` can't split: its pattern steps back through it and gives up near a million characters.
+_LONG_BLANK = 100_000
+_long_blank = re.compile(rf"\s{{{_LONG_BLANK}}}")
+
 
 def _byte_ranks(model: dict) -> dict[bytes, int] | None:
     """Byte strings and their ids, if the ids follow the order of the merges; else None.
@@ -40,8 +45,8 @@ class TokenEncoder:
 
     For a byte-level tokenizer without normalizer, ``tiktoken`` merges the bytes by
     the file's own vocabulary; it gives the same ids and is several times faster on
-    rare words.  Texts that hold a special token's string, and other kinds of
-    tokenizers, go to ``tokenizers``.  No special tokens are added, and their
+    rare words.  Texts that hold a special token's string or very long white space, and
+    other kinds of tokenizers, go to ``tokenizers``.  No special tokens are added, and their
     strings inside a text are treated as the tokenizer's file says.
     """
 
@@ -62,6 +67,7 @@ class TokenEncoder:
         """The token ids of a text; null counts as empty."""
         if not text:
             return []
-        if self._merge and not any(s in text for s in self._specials):
+        long_blank = len(text) >= _LONG_BLANK and _long_blank.search(text)
+        if self._merge and not long_blank and not any(s in text for s in self._specials):
             return self._merge(text)
         return self._tokenizer.encode(text, add_special_tokens=False).ids

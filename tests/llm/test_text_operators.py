@@ -108,6 +108,16 @@ def test_repeated_strings_are_cut_from_all_but_the_smallest_document(docs):
     assert {tuple(r) for r in found} == expected
 
 
+def test_texts_with_very_long_blanks_are_counted_and_packed(spark, scratch_dir):
+    spec = token_counts.read_tokenizer("byte_bpe_50k.json")
+    text = "a" + " " * 1_100_000 + "b\n" + "\n\t" * 60_000
+    expected = len(Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert token_counts.count_tokens(docs, spec, os.path.join(scratch_dir, "cache")).first().n_tokens == expected
+    packed = packing.pack_documents(docs, spec).selectExpr("sum(n_tokens) AS n").first().n
+    assert packed == expected
+
+
 def test_token_counts_equal_the_library_and_are_cached(docs, scratch_dir):
     spec = token_counts.read_tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_str(spec)
