@@ -10,7 +10,6 @@ from branchlens.functions.columns import (
     label,
     percent,
     round2,
-    truncated_mean,
     utc_date,
 )
 
@@ -24,6 +23,5 @@ __all__ = [
     "label",
     "percent",
     "round2",
-    "truncated_mean",
     "utc_date",
 ]

@@ -54,13 +54,6 @@ def exact_mean(c: str | Column) -> Column:
     return F.try_divide(F.sum(x).cast("double"), F.count(x).cast("double"))
 
 
-def truncated_mean(c: str) -> Column:
-    """Integer mean of column ``c``: the sum of its non-NULL values divided by their
-    count, truncated toward zero (SQL ``div``); NULL when there are none."""
-    name = f"`{c}`"
-    return F.when(F.count(F.col(c)) > 0, F.expr(f"sum({name}) div count({name})"))
-
-
 def percent(num: str | Column, den: str | Column, multiply_first: bool = True) -> Column:
     """``num * 100 / den`` in double precision; NULL when ``den`` is zero or NULL.
 

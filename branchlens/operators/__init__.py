@@ -6,7 +6,7 @@ Each maps DataFrames to a lazy DataFrame built from Spark's own operators.
 from branchlens.operators.composite import signed_composite
 from branchlens.operators.pairs import peer_pair_gaps
 from branchlens.operators.periods import period_change
-from branchlens.operators.ranking import best_per_group, bottom_k, dominant_value, first_per_group, top_and_bottom, top_k
+from branchlens.operators.ranking import best_per_group, dominant_value, first_per_group, top_and_bottom, top_k
 from branchlens.operators.rates import conditional_rate, share_of_parent
 from branchlens.operators.running import first_threshold_crossing, running_total, smallest_total_over
 from branchlens.operators.stats import (
@@ -24,7 +24,6 @@ __all__ = [
     "below_global_mean",
     "below_percentile",
     "best_per_group",
-    "bottom_k",
     "conditional_rate",
     "dominant_value",
     "first_per_group",

@@ -60,11 +60,6 @@ def top_k(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def bottom_k(df: DataFrame, n: int, value: str, tiebreak: Sequence[Column] = ()) -> DataFrame:
-    """The ``n`` lowest rows of ``value``, NULLs first, as in SQL Server's ascending order."""
-    return top_k(df, n, [F.col(value).asc_nulls_first(), *tiebreak])
-
-
 def top_and_bottom(
     df: DataFrame, value: str, n: int, tiebreak: Sequence[Column] = (), bounded: bool = False
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchlens.functions import PAYMENT_STATUSES, exact_mean, is_active_status, is_bad_status, is_loan_officer, label, percent
-from branchlens.operators import dominant_value, first_per_group, running_total, signed_composite, z_score
+from branchlens.operators import conditional_rate, dominant_value, first_per_group, running_total, signed_composite, z_score
 from branchlens.sources import BankTables
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -90,14 +90,9 @@ def branch_tenure(t: BankTables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
 def branch_default_rate(t: BankTables) -> DataFrame:
     """Loan count, status count, bad loans and unrounded default rate per ``loans.branch_id``."""
-    return (
-        t.loans.groupBy("branch_id")
-        .agg(
-            F.count("loan_id").alias("loan_count"),
-            F.count("status").alias("status_count"),
-            F.count_if(is_bad_status()).alias("bad_loans"),
-        )
-        .withColumn("default_rate", percent("bad_loans", "status_count"))
+    rates = conditional_rate(t.loans, ["branch_id"], is_bad_status(), F.col("status"), count_col=F.col("loan_id"), out="default_rate")
+    return rates.select(
+        "branch_id", F.col("group_size").alias("loan_count"), F.col("eligible").alias("status_count"), F.col("hits").alias("bad_loans"), "default_rate"
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from branchlens.functions import exact_mean, is_bad_status, label, percent, round2
 from branchlens.operators import (
     attach_stats,
+    below_global_mean,
     below_percentile,
     best_per_group,
     global_stats,
@@ -107,8 +108,8 @@ def below_average_satisfaction(t: BankTables, integer_avg: bool = False) -> Data
     do in SQL Server.
     """
     per_branch = _satisfaction_by_most_used_branch(t)
-    # The company mean comes from the same per-customer sums, which cover every
-    # ticket (also of customers without accounts), so tickets are read once.
+    # The company mean covers every ticket, also of customers without accounts, so it
+    # is a second pass over the tickets' two columns.
     tickets = M._tickets_per_customer(t)
     if integer_avg:
         mean = F.when(F.col("_scored") > 0, F.expr("_score_sum div _scored")).cast("int")
@@ -116,7 +117,7 @@ def below_average_satisfaction(t: BankTables, integer_avg: bool = False) -> Data
     else:
         mean = F.try_divide(F.col("_score_sum").cast("double"), F.col("_scored").cast("double"))
         company = global_stats(tickets, m=F.try_divide(F.sum("_score_sum").cast("double"), F.sum("_scored").cast("double")))["m"]
-    return per_branch.select("branch_id", mean.alias("avg_satisfaction")).where(F.col("avg_satisfaction") < company)
+    return below_global_mean(per_branch.select("branch_id", mean.alias("avg_satisfaction")), "avg_satisfaction", company)
 
 
 def staffing_status(t: BankTables, k: float = 1.0) -> DataFrame:

@@ -1,49 +1,33 @@
--- composite_branch_score: reference result in DuckDB SQL over the bank tables.
-WITH m_accounts AS (SELECT branch_id, count(account_id) AS x FROM accounts GROUP BY branch_id),
-s_accounts AS (SELECT branch_id, (CAST(x AS DOUBLE) - (SELECT CAST(floor(sum(x) / count(x)) AS DOUBLE) FROM m_accounts))
-                  / NULLIF((SELECT stddev_samp(CAST(x AS DOUBLE)) FROM m_accounts), 0) AS z_accounts
-           FROM m_accounts),
-m_loans AS (SELECT branch_id, CAST(sum(loan_amount) AS DECIMAL(28, 2)) AS x FROM loans GROUP BY branch_id),
-s_loans AS (SELECT branch_id, (CAST(x AS DOUBLE) - (SELECT avg(CAST(x AS DOUBLE)) FROM m_loans))
-                  / NULLIF((SELECT stddev_samp(CAST(x AS DOUBLE)) FROM m_loans), 0) AS z_loans
-           FROM m_loans),
-m_satisfaction AS (SELECT branch_id, avg_satisfaction AS x FROM (
-SELECT p.branch_id, CAST(count(*) AS BIGINT) AS ticket_count, CAST(sum(t.satisfaction_score) AS DOUBLE) / NULLIF(CAST(count(t.satisfaction_score) AS DOUBLE), 0) AS avg_satisfaction
-FROM support_tickets t JOIN (
-SELECT customer_id, account_id, branch_id, open_date FROM (
-  SELECT a.*, row_number() OVER (PARTITION BY customer_id ORDER BY open_date ASC NULLS FIRST, account_id ASC) AS rn
-  FROM accounts a WHERE customer_id IN (SELECT customer_id FROM customers)
-) ranked WHERE rn = 1) p ON p.customer_id = t.customer_id
-GROUP BY p.branch_id) s),
-s_satisfaction AS (SELECT branch_id, (CAST(x AS DOUBLE) - (SELECT avg(CAST(x AS DOUBLE)) FROM m_satisfaction))
-                  / NULLIF((SELECT stddev_samp(CAST(x AS DOUBLE)) FROM m_satisfaction), 0) AS z_satisfaction
-           FROM m_satisfaction),
-m_default AS (SELECT branch_id, (CAST(count(*) FILTER (WHERE lower(rtrim(status)) IN ('defaulted', 'written off')) AS DOUBLE) * 100.0) / NULLIF(CAST(count(loan_id) AS DOUBLE), 0) AS x FROM loans GROUP BY branch_id),
-s_default AS (SELECT branch_id, (CAST(x AS DOUBLE) - (SELECT avg(CAST(x AS DOUBLE)) FROM m_default))
-                  / NULLIF((SELECT stddev_samp(CAST(x AS DOUBLE)) FROM m_default), 0) AS z_default
-           FROM m_default),
-m_fraud AS (SELECT branch_id, fraud_rate AS x FROM (
-SELECT a.branch_id, CAST(count(*) AS BIGINT) AS txn_count,
-       CAST(count(*) FILTER (WHERE ct.is_fraud = 1) AS BIGINT) AS flagged,
-       (CAST(count(*) FILTER (WHERE ct.is_fraud = 1) AS DOUBLE) * 100.0) / NULLIF(CAST(count(ct.is_fraud) AS DOUBLE), 0) AS fraud_rate
-FROM card_transactions ct
-LEFT JOIN cards c ON c.card_id = ct.card_id
-LEFT JOIN accounts a ON a.account_id = c.account_id
-GROUP BY a.branch_id) f),
-s_fraud AS (SELECT branch_id, (CAST(x AS DOUBLE) - (SELECT avg(CAST(x AS DOUBLE)) FROM m_fraud))
-                  / NULLIF((SELECT stddev_samp(CAST(x AS DOUBLE)) FROM m_fraud), 0) AS z_fraud
-           FROM m_fraud),
+-- The ten best and ten worst branches; each fact table is read once, as the statistics are windows over one row per branch.
+WITH account_count AS (SELECT branch_id, CAST(count(account_id) AS DOUBLE) AS x FROM accounts GROUP BY branch_id),
+account_score AS (SELECT branch_id, (x - floor(avg(x) OVER ())) / NULLIF(stddev_samp(x) OVER (), 0) AS z FROM account_count),
+lending AS (
+  SELECT branch_id, CAST(sum(loan_amount) AS DOUBLE) AS total,
+    (CAST(count(*) FILTER (WHERE lower(rtrim(status)) IN ('defaulted', 'written off')) AS DOUBLE) * 100.0) / NULLIF(CAST(count(loan_id) AS DOUBLE), 0) AS bad
+  FROM loans GROUP BY branch_id),
+lending_score AS (
+  SELECT branch_id, (total - avg(total) OVER ()) / NULLIF(stddev_samp(total) OVER (), 0) - (bad - avg(bad) OVER ()) / NULLIF(stddev_samp(bad) OVER (), 0) AS z
+  FROM lending),
+customer_branch AS (
+  SELECT customer_id, branch_id, row_number() OVER (PARTITION BY customer_id ORDER BY open_date ASC NULLS FIRST, account_id ASC) AS n
+  FROM accounts WHERE customer_id IN (SELECT customer_id FROM customers)),
+satisfaction AS (
+  SELECT branch_id, CAST(sum(satisfaction_score) AS DOUBLE) / NULLIF(CAST(count(satisfaction_score) AS DOUBLE), 0) AS x
+  FROM support_tickets t JOIN customer_branch c ON c.customer_id = t.customer_id AND n = 1 GROUP BY branch_id),
+satisfaction_score AS (SELECT branch_id, (x - avg(x) OVER ()) / NULLIF(stddev_samp(x) OVER (), 0) AS z FROM satisfaction),
+per_card AS (SELECT card_id, count(is_fraud) AS judged, count(*) FILTER (WHERE is_fraud = 1) AS flagged FROM card_transactions GROUP BY card_id),
+fraud AS (
+  SELECT a.branch_id, (CAST(sum(flagged) AS DOUBLE) * 100.0) / NULLIF(CAST(sum(judged) AS DOUBLE), 0) AS x
+  FROM per_card p LEFT JOIN cards c ON c.card_id = p.card_id LEFT JOIN accounts a ON a.account_id = c.account_id GROUP BY a.branch_id),
+fraud_score AS (SELECT branch_id, (x - avg(x) OVER ()) / NULLIF(stddev_samp(x) OVER (), 0) AS z FROM fraud),
 scored AS (
-  SELECT a.branch_id, z_accounts, z_loans, z_satisfaction, z_default, z_fraud,
-         z_accounts + z_loans + z_satisfaction - z_default - z_fraud AS final_score
-  FROM s_accounts a
-  JOIN s_loans l ON l.branch_id = a.branch_id
-  JOIN s_satisfaction s ON s.branch_id = a.branch_id
-  JOIN s_default d ON d.branch_id = a.branch_id
-  JOIN s_fraud f ON f.branch_id = a.branch_id
-  WHERE a.branch_id IS NOT NULL),
-best AS (SELECT branch_id, final_score FROM scored WHERE final_score IS NOT NULL
-         ORDER BY final_score DESC, branch_id ASC LIMIT 10),
-worst AS (SELECT branch_id, final_score FROM scored WHERE final_score IS NOT NULL
-          ORDER BY final_score ASC, branch_id ASC LIMIT 10)
-SELECT * FROM best UNION ALL SELECT * FROM worst
+  SELECT a.branch_id, a.z + l.z + s.z - f.z AS final_score
+  FROM account_score a
+  JOIN lending_score l ON l.branch_id = a.branch_id
+  JOIN satisfaction_score s ON s.branch_id = a.branch_id
+  JOIN fraud_score f ON f.branch_id = a.branch_id),
+ranked AS (
+  SELECT branch_id, final_score, row_number() OVER (ORDER BY final_score DESC, branch_id) AS best, row_number() OVER (ORDER BY final_score, branch_id) AS worst
+  FROM scored WHERE final_score IS NOT NULL)
+SELECT branch_id, final_score FROM ranked CROSS JOIN (VALUES (1), (2)) AS list(side)
+WHERE (side = 1 AND best <= 10) OR (side = 2 AND worst <= 10)

@@ -108,6 +108,13 @@ def test_views_give_the_reports_and_follow_the_tables(spark, odd_dir, scratch_di
         assert not diff_rows(_rows(spark.sql("SELECT * FROM total_balance")), fresh), mode
 
 
+def test_score_view_reads_each_fact_table_as_often_as_the_report(spark, odd_dir):
+    TB.publish_report_views(spark, odd_dir)
+    plan = spark.table("final_score")._jdf.queryExecution().optimizedPlan().toString()
+    for first_column in ("card_txn_id", "loan_id", "ticket_id"):
+        assert plan.count(f"Relation [{first_column}") == 1, first_column
+
+
 def test_quarantine_keeps_records_exactly(spark, scratch_dir):
     at = dt.datetime(2024, 5, 1, 10, 0, 0, 123456)
     row = (None, 7, at, None, 5411, Decimal("1.50"), "INR", 0, at)
