@@ -40,10 +40,13 @@ from pyspark.sql import functions as F
 
 from branchlens.llm.components import connected_components
 from branchlens.llm.shingles import mix, shingle_set, signature
-from branchlens.llm.storage import stored
+from branchlens.llm.storage import small_batches, stored
 
 ROWS_PER_BAND = 5
 SIGNATURE_BATCH = 24
+#: Texts, or pairs of shingle sets, that Python gets at a time.
+TEXTS_AT_ONCE = 1000
+PAIRS_AT_ONCE = 200
 #: A shingle is rare if at most this many of the compared documents have it.
 RARE = 10
 
@@ -87,7 +90,8 @@ def near_duplicate_groups(
     threshold = Fraction(threshold).limit_denominator(10_000)
     size = bands_for(float(threshold), miss) * ROWS_PER_BAND
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    sketches = stored(_sketches(plain, words, size), "sketches")
+    with small_batches(docs.sparkSession, TEXTS_AT_ONCE):
+        sketches = stored(_sketches(plain, words, size), "sketches")
 
     with_words = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = with_words.groupBy("set_key").agg(F.min("doc_id").alias("node"))
@@ -235,7 +239,8 @@ def _confirmed(pairs: DataFrame, plain: DataFrame, words: int, threshold: Fracti
             found = [shingle_set(t.as_py(), words).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
-    full = stored(plain.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary"), "sets")
+    with small_batches(plain.sparkSession, TEXTS_AT_ONCE):
+        full = stored(plain.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary"), "sets")
     left = stored(pairs.join(full.withColumnsRenamed({"doc_id": "a", "shingles": "sa"}), "a"), "half")
     both = left.join(full.withColumnsRenamed({"doc_id": "b", "shingles": "sb"}), "b").select("a", "b", "sa", "sb")
 
@@ -249,7 +254,8 @@ def _confirmed(pairs: DataFrame, plain: DataFrame, words: int, threshold: Fracti
                 hits.append(union > 0 and threshold.denominator * common >= threshold.numerator * union)
             yield batch.select(["a", "b"]).filter(pa.array(hits, pa.bool_()))
 
-    return stored(both.mapInArrow(run, "a long, b long").distinct(), "confirmed")
+    with small_batches(plain.sparkSession, PAIRS_AT_ONCE):
+        return stored(both.mapInArrow(run, "a long, b long").distinct(), "confirmed")
 
 
 def _with_group(frame: DataFrame, groups: DataFrame, column: str) -> DataFrame:
