@@ -5,7 +5,8 @@ weight; one that holds less than its share gives the rest to its siblings, again
 weight, and only what none of them can take goes to the parent's siblings.  A leaf
 may repeat its documents for several epochs.  Each epoch has its own seeded order,
 and the leaf's part of the mix is a prefix of it: whole epochs first, then documents
-until the next would exceed the budget.
+up to the one that crosses the budget, which is taken if that lands nearer to it.  So a
+leaf misses its share by at most half a document.
 """
 
 from __future__ import annotations
@@ -88,17 +89,18 @@ def mix(
     up_to = F.sum("held").over(Window.partitionBy(*names).orderBy("slice"))
     crossing = sums.withColumn("up_to", up_to).where("up_to > left").groupBy(*names).agg(F.min_by(F.struct("slice", (F.col("left") - F.col("up_to") + F.col("held")).alias("room")), "slice").alias("c"))
     crossing = stored(crossing.select(*names, F.col("c.slice").alias("slice"), F.col("c.room").alias("room")), "crossing")
+    near = placed.join(crossing, [*names, "slice"]).groupBy(*names, "room", "place", "key").agg(F.sum("tokens").alias("tokens"))
     running = F.sum("tokens").over(Window.partitionBy(*names).orderBy("place", "key"))
-    over = placed.join(crossing, [*names, "slice"]).withColumn("running", running).where("running > room")
-    # The first document that doesn't fit ends the prefix.
-    ends = over.groupBy(*names).agg(F.min(F.struct("place", "key")).alias("end"))
+    over = near.withColumn("running", running).where("running > room")
+    # The first document that doesn't fit ends the prefix, inside it if it exceeds the room by less than half its tokens.
+    nearer = (2 * (F.col("running") - F.col("room")) < F.col("tokens")).alias("taken")
+    ends = over.groupBy(*names).agg(F.min(F.struct("place", "key", nearer)).alias("end"))
     plan = stored(plan.join(ends, names, "left").select(*names, "full", "left", "end"), "plan")
 
-    own = docs.drop("mix_epoch")
-    wide = own.withColumns({name: column for name, column in zip(names, marked)}).withColumn("_key", key)
-    chosen = wide.join(plan.withColumnsRenamed({"full": "_full", "left": "_left", "end": "_end"}), names)
-    at = F.struct(F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("_full"), F.col("_key")), 2).alias("place"), F.col("_key").alias("key"))
-    partly = (F.col("_left") > 0) & (F.col("_end").isNull() | (at < F.col("_end")))
-    epochs = F.col("_full") + F.when(partly, 1).otherwise(0)
-    chosen = chosen.withColumn("_epochs", epochs.cast("int")).where("_epochs > 0")
-    return chosen.withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1))).select(*own.columns, "mix_epoch")
+    rows_of = docs.drop("mix_epoch").select(F.struct("*").alias("_row"), *marked, key.alias("_key"))  # one column, so no name can clash
+    chosen = rows_of.join(plan, names)
+    at = F.struct(place(F.col("_key")).alias("place"), F.col("_key").alias("key"))
+    end = F.struct("end.place", "end.key")
+    partly = (F.col("left") > 0) & (F.col("end").isNull() | (at < end) | (F.col("end.taken") & (at == end)))
+    chosen = chosen.withColumn("_epochs", (F.col("full") + F.when(partly, 1).otherwise(0)).cast("int")).where("_epochs > 0")
+    return chosen.withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1))).select("_row.*", "mix_epoch")

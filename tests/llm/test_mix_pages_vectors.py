@@ -37,11 +37,22 @@ def test_mix_follows_the_budget_tree_and_takes_prefixes(spark):
         found = mixing.mix(docs, levels, tokens=F.col("tokens"), weights=weights, budget=budget, max_epochs=2)
         got = {(r.domain, r.lang, r.source): r.t for r in found.groupBy("domain", "lang", "source").agg(F.sum("tokens").alias("t")).collect()}
         for leaf, share in _shares(tree, budget, 2).items():
-            assert share - 10 <= got.get(leaf, 0) <= share + 0.01, (budget, leaf)
+            assert abs(share - got.get(leaf, 0)) <= 5 + 0.01, (budget, leaf)  # half of the longest document
         assert found.columns == [*docs.columns, "mix_epoch"] and found.groupBy("doc_id", "mix_epoch").count().where("count > 1").isEmpty()
     assert mixing.mix(docs.where("doc_id < 0"), levels, tokens=F.col("tokens")).count() == 0
 
 
+def test_a_long_early_document_leaves_the_mix_within_half_a_document(spark):
+    for long in (9_000, 15_000, 40_000):
+        rows = [(i, "a" if i < 50 else "b", 1_000, i, "left", True) for i in range(200)] + [(900 + k, "a", long, 0, None, False) for k in range(3)]
+        docs = spark.createDataFrame(rows, "doc_id long, source string, tokens long, _key int, _left string, _level_0 boolean")
+        for seed in range(3):
+            found = mixing.mix(docs, {"source": F.col("source")}, tokens=F.col("tokens"), budget=100_000, max_epochs=1, seed=seed)
+            by_source = {r.source: r.t for r in found.groupBy("source").agg(F.sum("tokens").alias("t")).collect()}
+            assert abs(by_source["a"] - 50_000) <= long / 2 and abs(by_source["b"] - 50_000) <= 500, (long, seed, by_source)
+            assert found.drop("mix_epoch").exceptAll(docs).isEmpty()
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body><div class="menu"><p>Home page and more</p></div>
 <div class="story-{n}"><h1>Fish &amp; chips {n}</h1><p>First&nbsp;part  of <b>the</b>
 text, long enough to matter.<p>Second part &lt;here&gt; with words.<script>var a="</p>";</script></div>
