@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from branchlens.llm import decontamination, jobs, language, mixing, near_duplicates, packing, token_counts
 from branchlens.llm.storage import stored
@@ -23,20 +24,39 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return known.withColumn("lang", lang).select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` and the name of a column that tells all its rows apart.
+
+    That is ``doc_id`` where it is filled and unique.  Otherwise rows are numbered and
+    stored with their numbers, so a lost executor can't number them anew.
+    """
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if isinstance(docs.schema["doc_id"].dataType, LongType) and unclear.isEmpty():
+        return docs, "doc_id"
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+
+
+def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``dropped`` names in its column ``doc_id``."""
+    names = dropped.select(F.col("doc_id").alias(row)).distinct()
+    return docs.join(names.hint("shuffle_hash"), row, "left_anti")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each id; rows without an id stay."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    left = docs.join(groups.where("not kept").select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti")
-    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return left.select(*docs.columns)
-    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return left.withColumn("_row", own).dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
+    """Keep one document of each group of near duplicates; rows are told apart even where ids are missing or repeated."""
+    rows, row = _numbered(docs)
+    groups = near_duplicates.near_duplicate_groups(rows, id_col=row)
+    return _without(rows, row, groups.where("not kept")).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontamination.find_contained(docs, jobs.read(spark, data_dir, "benchmark"))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    rows, row = _numbered(docs)
+    leaks = decontamination.find_contained(rows, jobs.read(spark, data_dir, "benchmark"), id_col=row)
+    return _without(rows, row, stored(leaks.select("doc_id").distinct(), "leaks")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
