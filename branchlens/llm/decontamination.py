@@ -15,6 +15,7 @@ are read again and the shared shingles counted exactly.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from branchlens.llm.storage import stored
 
 #: Hash functions for items from so many shingles on.
 HASHES_BY_SIZE = ((0, 10), (32, 16), (128, 32))
+#: Code points of scripts that put no blanks between words: Thai, Lao, Myanmar, Khmer, Japanese and Chinese.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
 
 def fewest_hits(hashes: int, threshold: float, miss: float) -> int:
@@ -36,16 +39,28 @@ def fewest_hits(hashes: int, threshold: float, miss: float) -> int:
     return max(1, m)
 
 
-def word_shingles(text: Column, words: int) -> Column:
-    """Hashes of the runs of ``words`` words, letters in lower case and anything but letters and digits between words."""
-    hashes = F.transform(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+def _over_words(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the text's word hashes, letters in lower case; a letter of a script without blanks is a word."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{N}}&&[{UNSPACED}]]"), F.lit(0))
+    # The outer array has one element: its lambda binds the word hashes, which are then computed once for each text.
+    return F.get(F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), use), F.lit(0))
 
-    def runs(h: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(h) - words)
-        return F.when(F.size(h) >= words, F.transform(places, lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(words)])))
 
-    # The outer array has one element: its lambda binds the word hashes, which are then computed once for each text.
-    return F.get(F.transform(F.array(hashes), runs), F.lit(0))
+def _runs(hashes: Column, words: int) -> Column:
+    """Hashes of all runs of ``words`` words; null for fewer words."""
+    places = F.sequence(F.lit(0), F.size(hashes) - words)
+    return F.when(F.size(hashes) >= words, F.transform(places, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(words)])))
+
+
+def word_shingles(text: Column, lengths: list[int]) -> Column:
+    """Hashes of the runs of as many words as each of ``lengths`` says."""
+    none = F.array().cast("array<bigint>")
+    return _over_words(text, lambda h: F.concat(*[F.coalesce(_runs(h, n), none) for n in lengths]))
+
+
+def item_shingles(text: Column, words: int) -> Column:
+    """Hashes of the runs of ``words`` words, or of the whole text if it has fewer; null without words."""
+    return _over_words(text, lambda h: F.coalesce(*[_runs(h, n) for n in range(words, 0, -1)]))
 
 
 def find_contained(
@@ -55,13 +70,18 @@ def find_contained(
     """``doc_id, item_id, n_shared, n_shingles, containment``: each document with each item it contains.
 
     ``containment`` is the share of the item's distinct word shingles that the document
-    has, ``threshold`` or more.  Items and documents with fewer than ``words`` words have
-    no shingles and match nothing: so short a test item would match ordinary phrases.
-    Null texts match nothing; rows without an id are not searched.  Repeated rows
-    count once.  Other columns are ignored.
+    has, ``threshold`` or more.  An item with fewer than ``words`` words is one shingle
+    and found wherever its words follow each other, so leave out of ``items`` what is an
+    ordinary phrase.  In scripts without blanks every letter is a word.  Null texts and
+    texts without words match nothing; rows without an id are not searched.  Repeated
+    rows count once.  Other columns are ignored.
     """
-    tests = items.select(F.col(item_id_col).alias("item_id"), F.explode(word_shingles(F.col(item_text_col), words)).alias("shingle"))
+    text = F.col(item_text_col)
+    length = _over_words(text, lambda h: F.least(F.size(h), F.lit(words)))
+    tests = items.select(F.col(item_id_col).alias("item_id"), length.alias("length"), F.explode(item_shingles(text, words)).alias("shingle"))
     tests = stored(tests.where("item_id is not null").distinct(), "items")
+    # Documents are cut into runs of the lengths that items have: ``words`` values at most, and mostly one.
+    lengths = sorted(r.length for r in tests.select("length").distinct().collect()) or [words]
     sizes = tests.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
 
     most = HASHES_BY_SIZE[-1][1]
@@ -76,12 +96,12 @@ def find_contained(
     signatures = stored(signatures.groupBy("shingle", "item_id", "hits").agg(bits.alias("bits")), "signatures")
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
-    found = texts.select("doc_id", F.explode(word_shingles(F.col("text"), words)).alias("shingle")).join(signatures, "shingle")
+    found = texts.select("doc_id", F.explode(word_shingles(F.col("text"), lengths)).alias("shingle")).join(signatures, "shingle")
     candidates = found.groupBy("doc_id", "item_id", "hits").agg(F.bit_or("bits").alias("bits")).where("bit_count(bits) >= hits")
     candidates = stored(candidates.select("doc_id", "item_id"), "candidates")
 
     again = texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    shared = again.select("doc_id", F.explode(word_shingles(F.col("text"), words)).alias("shingle")).join(tests, "shingle").distinct()
+    shared = again.select("doc_id", F.explode(word_shingles(F.col("text"), lengths)).alias("shingle")).join(tests.select("item_id", "shingle"), "shingle").distinct()
     counted = shared.join(candidates, ["doc_id", "item_id"], "left_semi").groupBy("doc_id", "item_id").agg(F.count("*").alias("n_shared"))
     exact = counted.join(sizes, "item_id").withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
     return exact.where(F.col("containment") >= threshold).select("doc_id", "item_id", "n_shared", "n_shingles", "containment")

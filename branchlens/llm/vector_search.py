@@ -1,6 +1,6 @@
 """Exact top-k search by inner product, pruned by vector length and direction.
 
-Queries go to all tasks in blocks of bounded size.  A task sorts the vectors it
+Queries go to all tasks in blocks of bounded size, one block after the other.  A task sorts the vectors it
 reads into buckets by length, longest first.  The k-th best score found so far
 gives each query a local threshold on the cosine in a bucket.  Above 1 the bucket
 is skipped; a high threshold prunes by coordinates (a vector that close to the
@@ -113,7 +113,7 @@ def top_matches(
 
 
 def _search(rows: DataFrame, queries, k: int) -> DataFrame:
-    """``query_row, query_id, vec_id, row, score`` of the k best in each task, for one block of queries."""
+    """``query_row, query_id, vec_id, row, score`` of the k best in each task, for one block of queries, which is released afterwards."""
     block = (np.stack(queries["v"].to_numpy()), queries["row"].to_numpy(), queries["vec_id"].to_numpy())
     sent = rows.sparkSession.sparkContext.broadcast(block)
 
@@ -128,4 +128,6 @@ def _search(rows: DataFrame, queries, k: int) -> DataFrame:
         columns = zip(*out) if out else [()] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_row", "query_id", "vec_id", "row", "score"])
 
-    return rows.select("row", "vec_id", "v").mapInArrow(run, "query_row long, query_id long, vec_id long, row long, score long")
+    found = stored(rows.select("row", "vec_id", "v").mapInArrow(run, "query_row long, query_id long, vec_id long, row long, score long"), "matches")
+    sent.destroy()
+    return found

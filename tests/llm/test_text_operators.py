@@ -171,17 +171,30 @@ def test_best_fit_decreasing_takes_the_fullest_row_that_fits():
 def test_contained_items_equal_exact_containment(spark, docs):
     texts = {i: t for i, t, *_ in _texts()}
     long = next(t for t in texts.values() if t and len(t) > 20_000).split()
-    items = [(1, " ".join(long[500:530])), (2, " ".join(long[40:60] + ["zz"] * 2).upper()), (3, "not in there at all, I think"), (4, "one two"), (5, None), (6, " ".join(long[7:20] + ["q"] * 9))]
+    items = [(1, " ".join(long[500:530])), (2, " ".join(long[40:60] + ["zz"] * 2).upper()), (3, "not in there at all, I think"), (4, "one two"), (5, None), (6, " ".join(long[7:20] + ["q"] * 9)), (7, " ".join(long[90:93])), (8, "?!")]
 
-    def shingles(text):
-        w = re.findall(r"[^\W_]+", (text or "").lower())
-        return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    def words(text):
+        return re.findall(r"[^\W_]+", (text or "").lower())
 
-    expected = {(d, i, len(shingles(t) & shingles(x))) for d, t in texts.items() for i, x in items if shingles(x) and len(shingles(t) & shingles(x)) >= 0.8 * len(shingles(x))}
+    def shingles(text, n):
+        w = words(text)
+        return {tuple(w[i : i + n]) for i in range(len(w) - n + 1)} if n else set()
+
+    shared = {(d, i): (shingles(x, n), shingles(x, n) & shingles(t, n)) for d, t in texts.items() for i, x in items for n in [min(5, len(words(x)))]}
+    expected = {(d, i, len(both)) for (d, i), (own, both) in shared.items() if own and len(both) >= 0.8 * len(own)}
+    assert any(i == 7 for _, i, _ in expected)
     found = decontamination.find_contained(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id, r.n_shared) for r in found.collect()} == expected and len(expected) >= 2
 
 
+def test_contained_items_in_scripts_without_blanks(spark):
+    item, short = "水的沸点在标准大气压下是一百摄氏度", "天空是蓝"
+    texts = [f"前言。{item}。后记", f"他说{short}色的", "水的沸点是多少", "กขค", None]
+    items = [(1, item), (2, short), (3, "ขค")]
+    found = decontamination.find_contained(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (1, 2), (3, 3)}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(8)
     parts = {"aa": ("ka", "ti", "mo"), "bb": ("schen", "übe", "lich"), "cc": ("eau", "ment", "éi")}
