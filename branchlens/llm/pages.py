@@ -35,12 +35,18 @@ _INLINE = frozenset(
 )
 _CONTAINERS = frozenset("html body main article section div td center".split())
 #: Elements that never belong to an article's text.
-_OUTSIDE = frozenset("head nav header footer aside form button select dialog menu iframe object audio video canvas".split())
+_OUTSIDE = frozenset("head nav header footer aside button select dialog menu iframe object audio video canvas".split())
 #: First or last words of a class, id or role that mark menus, notices, adverts, comments and the like.
 _OUTSIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentform commentlist comments complementary consent contentinfo cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo promoted promotion related "
-    "replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
+    "replies responses search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
+)
+#: Words that only say what kind of part an element is.  Inside an article a name marks boilerplate if it has no others: ``share-buttons``, not ``share-price-table``.
+_PART_WORDS = frozenset(
+    "area article articles bar block body book bottom box button buttons by container content count entry feed field form global group header heading icon icons inline "
+    "inner input item items left letter letters link links list main media message more new news outer page panel post posts primary reader reading right "
+    "secondary section site slot social stories story text thread title to top unit up us user users wrap wrapper".split()
 )
 #: A name with one of these words says what an element has or how it looks, as in ``with-sidebar`` or ``comments-open``.
 _STATES = frozenset("with without has have no not is show shows hide hides open opened closed enabled disabled".split())
@@ -52,9 +58,9 @@ _CONTENT = frozenset(("article", "main", "section"))
 
 
 @lru_cache(maxsize=4096)
-def _marks(attributes: str) -> tuple[bool, bool, bool, str]:
-    """Whether an element is hidden, is named as boilerplate, and by nothing but such words; and its classes for the path."""
-    hidden = named = entirely = False
+def _marks(attributes: str) -> tuple[bool, bool, bool, bool, str]:
+    """Whether an element is hidden, is named as boilerplate, also if it is inside an article, and by nothing but such words; and its classes for the path."""
+    hidden = named = inside = entirely = False
     classes = ""
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
@@ -64,19 +70,20 @@ def _marks(attributes: str) -> tuple[bool, bool, bool, str]:
             for one in value.split():
                 words = _WORD.findall(one.partition("--")[0])  # what follows two hyphens is a variant
                 if one == "site-header" or (name == "id" and one == "header"):
-                    named = entirely = True
+                    named = inside = entirely = True
                 elif words and _STATES.isdisjoint(words) and (words[0] in _OUTSIDE_WORDS or words[-1] in _OUTSIDE_WORDS):
                     named, entirely = True, entirely or _OUTSIDE_WORDS.issuperset(words)
+                    inside = inside or (_OUTSIDE_WORDS | _PART_WORDS).issuperset(words)
             if name == "class":
                 classes = "." + ".".join(sorted(re.sub(r"\d+", "#", value).split()))
-    return hidden, named, entirely, classes
+    return hidden, named, inside, entirely, classes
 
 
 def _left_out(marked: list[tuple[int, bool]], titled: set[int], letters: list[int]) -> list[bool]:
-    """Which elements named as boilerplate are that, rather than a wrapper of the article.
+    """Which forms and elements named as boilerplate are that, rather than a wrapper of the article.
 
     ``marked`` has the enclosing such element of each and whether its name has no other
-    words, ``titled`` those right around a title, ``main`` or ``article``, and ``letters``
+    words, ``titled`` those right around a title, ``main`` or ``article`` (for a form, also a paragraph), and ``letters``
     the text of each outside the others.  Number 0 is the page.  A wrapper holds a title
     and most of the text; without a title, all of it.
     """
@@ -98,7 +105,7 @@ def _parse(html: str) -> tuple[list[tuple[int, str, int]], list[tuple[str, int]]
     containers: list[tuple[str, int]] = [("", -1)]
     # Open elements: tag, container it belongs to, whether it is outside the article, whether it is a link, element named as boilerplate around it.
     stack: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]
-    marked, titled, around = [(0, False)], set(), []
+    marked, titled, around, forms = [(0, False)], set(), [], set()
     parts: list[str] = []
     linked = 0
 
@@ -147,17 +154,23 @@ def _parse(html: str) -> tuple[list[tuple[int, str, int]], list[tuple[str, int]]
                 if stack[k][0] not in _INLINE:
                     break
         _, container, outside, link, mark = stack[-1]
-        hidden, named, entirely, classes = _marks(attributes) if attributes and not attributes.isspace() else (False, False, False, "")
+        hidden, named, inside, entirely, classes = _marks(attributes) if attributes and not attributes.isspace() else (False, False, False, False, "")
+        if named and not inside and any(e[0] == "article" for e in stack):
+            named = False
         own_header = tag == "header" and any(e[0] in ("article", "main") for e in stack)
         outside = outside or (tag in _OUTSIDE and not own_header)
         outside = outside or (hidden and tag not in ("html", "body"))  # a script reveals such pages once loaded
         if named and tag in _INLINE:
             outside = True
-        elif named and not outside and tag not in ("html", "body", "main", "article"):
-            marked.append((mark, entirely))
+        elif (named or tag == "form") and not outside and tag not in ("html", "body", "main", "article"):
+            marked.append((mark, entirely or not named))
             mark = len(marked) - 1
-        if tag in ("h1", "main", "article") and not outside and not named:
+            if not named:
+                forms.add(mark)
+        if not outside and not named and (tag in ("h1", "main", "article") or (tag == "p" and mark in forms)):
             titled.add(mark)
+        if forms and tag in ("label", "legend") and any(e[0] == "form" for e in stack):
+            outside = True  # these name the form's fields
         if tag in _CONTAINERS and not outside:
             containers.append((f"{containers[container][0]}/{tag}{classes}", container))
             container = len(containers) - 1

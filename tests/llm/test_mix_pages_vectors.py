@@ -102,6 +102,28 @@ def test_layout_wrappers_named_after_boilerplate_keep_the_article():
     assert pages.main_text('<body><div class="cookie-notice"><p>We use them.</p></div></body>') == ""
 
 
+def test_a_form_around_the_whole_page_keeps_the_article():
+    field = '<label>Your name <input name="q"></label><select><option>One</option></select><button>Send</button>'
+    story = "<p>The story itself, told at some length.</p><p>It ends here.</p>"
+    text = "The story itself, told at some length.\nIt ends here."
+    for wrapped in (story, f"<article>{story}</article>", f'<div id="content">{story}</div>'):
+        assert pages.main_text(f'<body><form action="/page.aspx"><div class="menu">Home</div>{field}{wrapped}</form></body>') == text
+        assert pages.main_text(f"<body><div>{wrapped}</div><form><p>Write to us.</p>{field}</form></body>") == text
+    assert pages.main_text(f"<body><form>Search {field}</form></body>") == ""
+
+
+def test_blocks_of_an_article_are_left_out_only_by_their_whole_name():
+    def article(name):
+        return pages.main_text(f'<body><article><h1>Title</h1><p>The story, told at some length.</p><div class="{name}"><p>Inner.</p></div></article></body>')
+
+    for name in ("share-price-table", "notice-period", "search-results-analysis", "survey-responses"):
+        assert article(name).endswith("\nInner."), name
+    for name in ("share-buttons", "related-posts", "newsletter", "comments-area", "user-responses", "commentlist", "ad-slot-3"):
+        assert article(name) == "Title\nThe story, told at some length.", name
+    for readers in ('<ol class="commentlist"><li>I liked it.</li></ol>', '<div class="user-responses"><p>I liked it.</p></div>'):
+        assert pages.main_text(f"<body><div><h1>Title</h1><p>The story.</p></div>{readers}</body>") == "Title\nThe story."
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     rows = [(int(i), (rng.normal(size=8) * np.exp(rng.normal())).tolist() if i % 7 else [0.5] * 8) for i in range(600)]
