@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from branchlens.plans import analysis as A
 from branchlens.plans import dashboard as D
 from branchlens.plans import default_scores
+from branchlens.plans import forecast
 from branchlens.plans import holdings
 from branchlens.plans import loan_status as L
 from branchlens.plans import metrics as M
@@ -138,6 +139,11 @@ def loan_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_scores.loan_default_scores(_t(spark, data_dir), warehouse_for(spark, data_dir))
 
 
+def branch_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the volumes of 2024, storing how far such forecasts were off the year before in the warehouse."""
+    return forecast.branch_volume_forecast(_t(spark, data_dir), warehouse_for(spark, data_dir))
+
+
 # Tables, warehouse and views -------------------------------------------------
 def table_row_counts(spark, data_dir): return TB.table_row_counts(_t(spark, data_dir))
 def table_preview(spark, data_dir): return TB.table_preview(_t(spark, data_dir).accounts)
