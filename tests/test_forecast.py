@@ -51,5 +51,4 @@ def test_forecasts_are_about_as_good_as_last_years_mean_or_better(spark, scratch
     mean = volume.where("year(month) = 2023").groupBy("branch_id").agg((F.sum("volume") / 12).alias("mean"))
     both = branch_volume_forecast(t, Warehouse(spark, scratch_dir)).join(volume, ["branch_id", "month"], "left").join(mean, "branch_id", "left").fillna(0)
     own, plain = both.agg(F.sum(F.pow(F.col("forecast") - F.col("volume"), 2)), F.sum(F.pow(F.col("mean") - F.col("volume"), 2))).first()
-    print(folder, own / plain)
     assert own <= 1.1 * plain
