@@ -16,11 +16,11 @@ threshold are linked, and linked documents form groups.  The steps:
 4. What survives is confirmed on the full shingle sets, each node with its most
    similar hub first and with the others only while they are in different groups.
 5. Bucket members that are not yet in their hub's group may still be linked with
-   members of other groups.  Such a pair either shares a shingle that few of these
-   documents have, or differs at least by all the rare shingles of both.  The first
-   kind is found through the rare shingles, the second only where sizes and counts of
-   rare shingles leave room for the threshold.  So large groups of copies that are
-   just not similar enough give few pairs, and no link between groups is missed.
+   members of other groups.  Such a pair must share some of the shingles in which both
+   differ from the hub, the more the further one of them is from it.  So candidates are
+   found through their rarest such changes, not by comparing all members: large groups of
+   copies that are just not similar enough give few pairs, and no link between groups is
+   missed.
 
 A pair at the threshold is missed with at most about ``miss`` probability by the
 bands and by each signature batch; nothing is linked without confirmation.
@@ -35,7 +35,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchlens.llm.components import connected_components
@@ -47,8 +47,6 @@ SIGNATURE_BATCH = 24
 #: Texts, or pairs of shingle sets, that Python gets at a time.
 TEXTS_AT_ONCE = 1000
 PAIRS_AT_ONCE = 200
-#: A shingle is rare if at most this many of the compared documents have it.
-RARE = 10
 
 
 def bands_for(threshold: float, miss: float) -> int:
@@ -116,9 +114,7 @@ def near_duplicate_groups(
     groups = _joined(groups, _confirmed(apart, plain, words, threshold))
 
     grouped = _with_group(_with_group(buckets, groups, "node"), groups, "hub")
-    outside = grouped.where("node_group <> hub_group").select("bucket", F.col("node").alias("a"), F.col("node_group").alias("a_group"))
-    others = stored(grouped.join(outside.select("bucket").distinct(), "bucket", "left_semi").select("bucket", F.col("node").alias("b"), F.col("node_group").alias("b_group")), "others")
-    across = _across(stored(outside, "outside"), others, plain, words, threshold)
+    across = _across(grouped.where("node <> hub").select("hub", "node", F.col("node_group").alias("group")).distinct(), plain, words, threshold)
     more = _confirmed(_likely(across, nodes, bounds).select("a", "b"), plain, words, threshold)
     groups = _joined(groups, more)
 
@@ -130,46 +126,44 @@ def near_duplicate_groups(
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _across(outside: DataFrame, others: DataFrame, plain: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Pairs ``a, b`` of different groups that can reach the threshold, for ``outside`` members and the ``others`` of their buckets.
+def _across(followers: DataFrame, plain: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """Pairs ``a, b`` of different groups that can reach the threshold t, for ``followers`` (``hub, node, group``) of one hub.
 
-    Documents of n and m shingles, r and q of them rare, that share no rare shingle have
-    at most ``c = min(n - r, m - q)`` in common, and a similarity of at most ``c / (n + m - c)``.
+    The changes of a document are the shingles that either it or its hub has, not both.  Two
+    documents of n and m shingles with p and q changes, c of them common, differ by p + q - 2c
+    shingles.  They are linked if that is at most k * (n + m) with k = (1 - t) / (1 + t), so if
+    2c >= (p - k * n) + (q - k * m).  These two terms are called excess here.  Where the groups
+    differ, at least one document is not linked with the hub, so the greater excess is above k
+    times the hub's size.  Changes are ordered from rare to frequent; the first common one has
+    to leave ``room`` for c, itself included, in both documents.
     """
-    group = others.select("b", "b_group").distinct()
+    up, down = threshold.numerator, threshold.denominator
+    whole, part = down + up, down - up  # k = part / whole; excess is kept times whole
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                found = shingle_set(text.as_py(), words).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found)], ["node", "shingle"])
-
-    ids = group.select(F.col("b").alias("doc_id"))
-    owned = stored(plain.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(shingles, "node long, shingle long"), "shingles")
-    rare = stored(owned.join(owned.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE), "shingle"), "rare")
-    shared = rare.where("n > 1").join(group.withColumnsRenamed({"b": "node", "b_group": "group"}), "node").select("shingle", "node", "group")
-    through_rare = (
-        shared.withColumnsRenamed({"node": "a", "group": "a_group"}).join(shared.withColumnsRenamed({"node": "b", "group": "b_group"}), "shingle")
-        .where("a < b and a_group <> b_group").select("a", "b")
-    )
-
-    # A partner of a document has at most ``reach`` shingles.
-    up, down = threshold.numerator, threshold.denominator
-    common = owned.groupBy("node").agg(F.count("*").alias("size")).join(rare.groupBy("node").agg(F.count("*").alias("rare")), "node", "left")
-    sizes = stored(
-        common.select(
-            "node", "size", F.expr(f"(size - coalesce(rare, 0)) * {up + down} div {up} - size").alias("reach"),
-            F.floor(F.log("size") / (1.001 * math.log(down / up))).alias("scale"),  # partners differ by one at most
-        ).where(F.col("reach") * down >= F.col("size") * up),
-        "sizes",
+            for node, hub, own, other in zip(batch.column("a"), batch.column("b"), batch.column("sa"), batch.column("sb")):
+                x, y = (np.frombuffer(s.as_buffer(), dtype=np.int64) for s in (own, other))
+                found = np.setxor1d(x, y, assume_unique=True)
+                same = (hub.as_py(), node.as_py(), len(found) * whole - len(x) * part, len(y) * part)
+                yield pa.RecordBatch.from_arrays([*(pa.array(np.full(len(found), v)) for v in same), pa.array(found)], ["hub", "node", "excess", "hub_part", "shingle"])
+
+    several = followers.groupBy("hub").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    followers = stored(followers.join(several.select("hub"), "hub"), "followers")
+    with small_batches(plain.sparkSession, PAIRS_AT_ONCE):
+        sets = _with_sets(followers.select(F.col("node").alias("a"), F.col("hub").alias("b")), plain, words)
+        changed = stored(sets.mapInArrow(changes, "hub long, node long, excess long, hub_part long, shingle long"), "changes")
+    common = changed.join(changed.groupBy("hub", "shingle").agg(F.count("*").alias("n")).where("n > 1"), ["hub", "shingle"])
+    from_here = Window.partitionBy("hub", "node").orderBy(F.desc("n"), "shingle")
+    common = stored(common.withColumn("room", F.row_number().over(from_here)).join(followers, ["hub", "node"]), "common-changes")
+
+    less = common.where(f"room * {whole} >= excess and 2 * room * {whole} > excess + hub_part")
+    less = less.select("hub", "shingle", *(F.col(c).alias(f"a_{c}") for c in ("node", "group", "excess", "room")))
+    more = common.select("hub", "shingle", *(F.col(c).alias(f"b_{c}") for c in ("node", "group", "excess", "room")))
+    near = less.join(more, ["hub", "shingle"]).where(
+        f"a_group <> b_group and a_excess <= b_excess and 2 * {whole} * least(a_room, b_room) >= a_excess + b_excess"
     )
-    right = stored(others.join(sizes.withColumnsRenamed({"node": "b", "size": "b_size", "reach": "b_reach"}), "b"), "right")
-    left = outside.join(sizes.withColumnsRenamed({"node": "a", "size": "a_size", "reach": "a_reach"}), "a")
-    left = left.withColumn("scale", F.explode(F.sequence(F.col("scale") - 1, F.col("scale") + 1)))
-    room = right.groupBy("bucket", "scale").agg(F.min("b_size").alias("least"), F.max("b_reach").alias("most"))
-    left = stored(left.join(room, ["bucket", "scale"]).where("least <= a_reach and a_size <= most"), "left")
-    within_bound = left.join(right, ["bucket", "scale"]).where("a_group <> b_group and b_size <= a_reach and a_size <= b_reach")
-    return within_bound.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(through_rare).distinct()
+    return near.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -229,9 +223,8 @@ def _likely(pairs: DataFrame, nodes: DataFrame, bounds: list[tuple[int, int]]) -
     return both.mapInArrow(run, "a long, b long, matches long")
 
 
-def _confirmed(pairs: DataFrame, plain: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold; only the texts of paired documents are read again in full."""
-    pairs = stored(pairs, "likely")
+def _with_sets(pairs: DataFrame, plain: DataFrame, words: int) -> DataFrame:
+    """``a, b`` and their full shingle sets ``sa, sb``; only the texts of paired documents are read again in full."""
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))).distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +235,12 @@ def _confirmed(pairs: DataFrame, plain: DataFrame, words: int, threshold: Fracti
     with small_batches(plain.sparkSession, TEXTS_AT_ONCE):
         full = stored(plain.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary"), "sets")
     left = stored(pairs.join(full.withColumnsRenamed({"doc_id": "a", "shingles": "sa"}), "a"), "half")
-    both = left.join(full.withColumnsRenamed({"doc_id": "b", "shingles": "sb"}), "b").select("a", "b", "sa", "sb")
+    return left.join(full.withColumnsRenamed({"doc_id": "b", "shingles": "sb"}), "b").select("a", "b", "sa", "sb")
+
+
+def _confirmed(pairs: DataFrame, plain: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold."""
+    both = _with_sets(stored(pairs, "likely"), plain, words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -81,6 +81,23 @@ def test_copies_around_the_threshold_are_linked_like_all_pairs(spark, words, per
     assert {tuple(r) for r in found} == expected
 
 
+def test_most_copies_that_are_not_similar_enough_are_never_paired(spark, monkeypatch):
+    """All copies change the same few places in ways that others share, so no copy has a rare shingle."""
+    rng, found, across = random.Random(5), [], near_duplicates._across
+    monkeypatch.setattr(near_duplicates, "_across", lambda *given: found.append(across(*given)) or found[0])
+    texts = []
+    for _ in range(400):
+        words = [f"w{i}" for i in range(150)]
+        for place in rng.sample(range(3, 147, 5), 7):
+            words[place] = f"x{rng.randrange(5)}"
+        texts.append(" ".join(words))
+    texts += [texts[7] + " end", texts[7] + " end of it", texts[90].replace("w149", "end")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(docs, words=3, threshold=Fraction(85, 100)).collect()
+    assert {tuple(r) for r in groups} == _groups_by_all_pairs(dict(enumerate(texts)), 3, 85)
+    assert found[0].count() < len(texts) ** 2 / 8  # a quarter of all pairs
+
+
 def test_signature_bounds_drop_a_pair_at_the_threshold_rarely():
     rng = np.random.default_rng(1)
     bounds = near_duplicates.least_matches(0.85, 120, 1e-6)
