@@ -159,4 +159,5 @@ def identify(docs: DataFrame, model: LanguageModel, text: str | Column = "text",
                     found.append((known.languages[best], score, close))
             yield pd.DataFrame(found, columns=["lang", "score", "ambiguous"])
 
-    return docs.withColumn(into, predict(F.col(text) if isinstance(text, str) else text))
+    # Spark repeats a deterministic function for every filter on its result.
+    return docs.withColumn(into, predict.asNondeterministic()(F.col(text) if isinstance(text, str) else text))

@@ -26,6 +26,12 @@ def test_near_duplicates_are_told_apart_without_unique_ids(spark):
     assert sorted(t or "" for t in texts if t not in (copied, copied + " end")) == sorted([other, _say(3), _say(4), "", "", "two words"])
 
 
+def test_each_text_is_identified_once(spark):
+    docs = spark.createDataFrame([(1, _say(1), "en", "s", 0), (2, _say(2), "de", "s", 0)], SCHEMA)
+    plan = P.identify_languages(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_only_rows_with_benchmark_items_are_dropped(spark, scratch_dir):
     item = _say(7, 20)
     spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
