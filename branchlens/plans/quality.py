@@ -9,13 +9,13 @@ Checks per table:
 * ``out_of_range`` - a satisfaction score outside 1..5 or a fraud flag other
   than 0 and 1 (NULL passes).
 
-Each table is first grouped by all of its columns, so a partial aggregate
-collapses even a row repeated millions of times and the shuffle spreads evenly
-over whole rows.  Flags depend only on a row's own values and are added to the
-distinct rows.  Dangling references are found among the distinct reference
-values (an anti-join with the parent ids); only that set of missing values,
-usually tiny, is joined back.  Counts, quarantine and clean rows come from this
-grouped table, which is written once to cut the lineage.
+Only rows that may fail are shuffled as a whole or stored apart.  Two small tables are made
+first: fingerprints that occur more than once, and reference values without a parent
+(an anti-join of the distinct values with the parent ids).  Rows that match neither and
+pass the other checks go straight to the clean table.  The others are grouped by all
+columns, which tells real copies from rows that merely share a fingerprint, and where a
+partial aggregate collapses even a row repeated millions of times.  Counts, quarantine
+and the rest of the clean rows come from these groups.
 Quarantine rows keep the failing record as JSON with ``copies``, the number
 of input rows it stands for, so no group is ever expanded in one task.
 """
@@ -51,9 +51,9 @@ def checks_for(table: str) -> list[str]:
     return out
 
 
-def distinct_rows_with_flags(t: BankTables, table: str) -> DataFrame:
-    """Distinct rows of ``table`` with ``_copies`` (how often each occurs), ``_null_key``, ``_dangling`` and ``_out_of_range``."""
-    rows = t.table(table)
+def distinct_rows_with_flags(t: BankTables, table: str, rows: DataFrame | None = None) -> DataFrame:
+    """Distinct rows of ``table`` (or only of its ``rows``) with ``_copies`` (how often each occurs), ``_null_key``, ``_dangling`` and ``_out_of_range``."""
+    rows = t.table(table) if rows is None else rows
     df = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     original = df.columns
     df = df.withColumn("_null_key", F.col(schemas.key_column(table)).isNull())
@@ -81,6 +81,39 @@ def distinct_rows_with_flags(t: BankTables, table: str) -> DataFrame:
     return df.select(*original, *FLAGS)
 
 
+def _references(table: str) -> list[tuple[str, str, str]]:
+    """``(column, parent table, parent id)`` of the references of ``table``."""
+    return [(column, *parent) for (child, column), parent in schemas.REFERENCES.items() if child == table]
+
+
+def _suspicions(t: BankTables, table: str) -> dict[str, DataFrame]:
+    """By stored name: fingerprints that several rows of ``table`` have, and the missing values of each reference."""
+    rows = t.table(table)
+    prints = rows.select(F.xxhash64(*rows.columns).alias("_print")).groupBy("_print").agg(F.count(F.lit(1)).alias("n"))
+    out = {f"_repeated_{table}": prints.where("n > 1").select("_print")}
+    for column, parent, parent_id in _references(table):
+        values = rows.select(F.col(column).alias("_value")).where("_value is not null").distinct()
+        out[f"_missing_{table}_{column}"] = values.join(t.table(parent).select(F.col(parent_id).alias("_value")), "_value", "left_anti")
+    return out
+
+
+def _with_suspicion(t: BankTables, warehouse: Warehouse, table: str) -> DataFrame:
+    """Rows of ``table`` with ``_suspect``: whether they fail a check or may have copies."""
+    df = t.table(table)
+    original = df.columns
+    repeated = warehouse.read(f"_repeated_{table}").withColumn("_again", F.lit(True))
+    df = df.withColumn("_print", F.xxhash64(*original)).join(repeated, "_print", "left")
+    suspect = F.col("_again").isNotNull() | F.col(schemas.key_column(table)).isNull()
+    for i, (column, _, _) in enumerate(_references(table)):
+        missing = warehouse.read(f"_missing_{table}_{column}").select(F.col("_value").alias(f"_ref{i}"))
+        df = df.join(missing, F.col(column) == F.col(f"_ref{i}"), "left")
+        suspect = suspect | F.col(f"_ref{i}").isNotNull()
+    if table in RANGE_RULES:
+        column, allowed = RANGE_RULES[table]
+        suspect = suspect | (F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
+    return df.select(*original, suspect.alias("_suspect"))
+
+
 def _check_counts(grouped: DataFrame, table: str) -> DataFrame:
     sums = {
         "null_key": F.sum(F.when(F.col("_null_key"), F.col("_copies")).otherwise(0)),
@@ -124,13 +157,15 @@ def validate_tables(
     of a repeated row passes the repetition check).  The input tables are only read.
     """
     names = list(tables)
-    warehouse.write_all({f"_checked_{table}": distinct_rows_with_flags(t, table) for table in names})
+    warehouse.write_all({name: df for table in names for name, df in _suspicions(t, table).items()})
+    rows = {table: _with_suspicion(t, warehouse, table) for table in names}
+    warehouse.write_all({f"_checked_{table}": distinct_rows_with_flags(t, table, df.where("_suspect").drop("_suspect")) for table, df in rows.items()})
     passing = ~(F.col("_null_key") | F.col("_dangling") | F.col("_out_of_range"))
     counts, quarantined, clean = [], [], {}
     for table in names:
         columns = t.table(table).columns
         grouped = warehouse.read(f"_checked_{table}")
-        clean[f"clean_{table}"] = grouped.where(passing).select(*columns)
+        clean[f"clean_{table}"] = rows[table].where("not _suspect").select(*columns).unionByName(grouped.where(passing).select(*columns))
         counts.append(_check_counts(grouped, table))
         quarantined.append(_quarantine(grouped, table, columns))
     clean["quarantine"] = reduce(DataFrame.unionByName, quarantined)

@@ -174,3 +174,18 @@ def test_validation_counts_quarantine_and_clean_rows(spark, odd_dir, scratch_dir
     assert clean.count() == clean.distinct().count()
     sample = quarantine.where("check_name = 'out_of_range'").first()
     assert sample is None or "satisfaction_score" in json.loads(sample.record) or "is_fraud" in json.loads(sample.record)
+
+
+def test_validation_stores_passing_rows_once(spark, scratch_dir):
+    day = dt.date(2024, 5, 1)
+    row = lambda txn, account: (txn, account, day, "Debit", "ATM", Decimal("1.50"), None, dt.datetime(2024, 5, 1, 10))
+    passing = [row(i, i % 5) for i in range(100)] + [row(100, None)]
+    rows = passing + [row(7, 2)] * 3 + [row(None, 1), row(101, 99)]
+    accounts = [(i, *[None] * (len(schemas.schema("accounts")) - 1)) for i in range(5)]
+    tables = {"account_transactions": rows, "accounts": accounts}
+    t = BankTables.of(spark, **{name: spark.createDataFrame(given, schemas.schema(name)) for name, given in tables.items()})
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    counts = {r.check_name: r.failing_rows for r in Q.validate_tables(t, wh, ["account_transactions"]).collect()}
+    assert counts == {"null_key": 1, "repeated_row": 3, "dangling_reference": 1}
+    assert sorted(_rows(wh.read("clean_account_transactions"))) == passing
+    assert wh.read("_checked_account_transactions").count() == 3
