@@ -11,19 +11,14 @@ from branchlens.llm.storage import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a``, ``b``); the component is its smallest node.
 
-    Alternates two steps until nothing changes: each node hands its larger
-    neighbours, then its smaller ones, to its smallest neighbour.  The number of
-    passes grows with the logarithm of the longest chain.  A node with very many
+    Alternates two steps until every node has links with one component only: each node
+    hands its larger neighbours, then its smaller ones, to its smallest neighbour.  Links
+    that are so from the start need no pass.  The number of passes grows with the logarithm of the longest chain.  A node with very many
     links is a hot join key; both join sides are plain stored tables, so adaptive
     execution can split it.
     """
     edges = stored(_downward(links), "links")
-    before = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
+    while not _settled(edges):
         both = edges.select("a", "b").union(edges.select(F.col("b"), F.col("a")))
         edges = _to_smallest(both, "larger")
         edges = _to_smallest(edges.select(F.col("b").alias("a"), F.col("a").alias("b")), "smaller")
@@ -31,6 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return nodes.union(edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node is either the smallest of its component or linked with that one alone."""
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node"), "a")
+    return nodes.groupBy("node").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high").isEmpty()
+
+
 def _downward(pairs: DataFrame) -> DataFrame:
     """Distinct pairs with ``a`` the smaller node."""
     return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

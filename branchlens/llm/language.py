@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 FEATURES = 1 << 13
 _PIECE = 1 << 20
+#: A feature other than zero, as sent to the driver: its distance from the end, then its value.  So encoded vectors sort as the plain ones do.
+_ENTRY = np.dtype([("left", ">u2"), ("value", "<f4")])
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 _letters: np.ndarray | None = None
 
@@ -55,6 +57,24 @@ def features(text: str | None) -> np.ndarray | None:
     return np.sqrt(counts / total) if total else None
 
 
+def _packed(vector: np.ndarray) -> bytes:
+    """The entries of ``vector`` other than zero, a small part of them for most texts."""
+    vector = vector.astype(np.float32)
+    at = np.flatnonzero(vector)
+    entries = np.empty(len(at), dtype=_ENTRY)
+    entries["left"], entries["value"] = FEATURES - at, vector[at]
+    return entries.tobytes()
+
+
+def _unpacked(vectors: list[bytes]) -> np.ndarray:
+    """One row of ``FEATURES`` 32-bit numbers for each packed vector."""
+    x = np.zeros((len(vectors), FEATURES), dtype=np.float32)
+    for row, packed in zip(x, vectors):
+        entries = np.frombuffer(packed, dtype=_ENTRY)
+        row[FEATURES - entries["left"].astype(np.int64)] = entries["value"]
+    return x
+
+
 def codewords(classes: int) -> np.ndarray:
     """A row of -1 and 1 for each class; every column splits the classes differently.
 
@@ -101,7 +121,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", *,
 
     The texts are drawn by a seeded hash of their content, and copies count once.  Each is reduced to a vector of
     fixed size in Spark, so the driver gets at most that many bounded vectors per
-    language.  Rows with a null text, no letters or a null language teach nothing.
+    language, without their zeros.  Rows with a null text, no letters or a null language teach nothing.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
     rows = rows.withColumn("content", F.xxhash64("text", F.lit(seed)))
@@ -113,7 +133,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", *,
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(lang, v.astype(np.float32).tobytes()) for lang, v in zip(batch.column("lang").to_pylist(), (features(t.as_py()) for t in batch.column("text"))) if v is not None]
+            found = [(lang, _packed(v)) for lang, v in zip(batch.column("lang").to_pylist(), (features(t.as_py()) for t in batch.column("text"))) if v is not None]
             langs, values = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(values, pa.binary())], ["lang", "v"])
 
@@ -123,9 +143,9 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", *,
     codes = codewords(len(languages))
     if not sample:
         return LanguageModel([], codes, np.zeros((FEATURES, 1)), codes)
-    x = np.stack([np.frombuffer(v, dtype=np.float32) for _, v in sample])
+    x = _unpacked([v for _, v in sample])
     own = np.array([languages.index(lang) for lang, _ in sample])
-    del sample  # the driver holds the vectors once, as 32-bit numbers
+    del sample
     y = codes[own]
     # Each bit is a regularised least-squares classifier; languages weigh the same whatever their share of the sample.
     weight = np.sqrt(1 / np.bincount(own)[own])[:, None].astype(np.float32)

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from branchlens.llm import decontamination, language, near_duplicates, packing, repeated_text, token_counts
+from branchlens.llm import components, decontamination, language, near_duplicates, packing, repeated_text, token_counts
 
 WORDS = [a + b + c for a in ("ba", "ke", "lo", "mi", "sü") for b in ("ra", "te", "no") for c in ("n", "s", "", "dé")]
 SCHEMA = "doc_id long, text string, shingle string, node int"
@@ -234,6 +235,36 @@ def test_copies_of_a_training_text_count_once(spark, monkeypatch):
         assert model.languages == ["aa", "bb"] and sizes.pop() == 2 * texts
 
 
+def test_driver_holds_the_training_vectors_once(spark):
+    rows = spark.createDataFrame([(f"{WORDS[n % 60]} {WORDS[n // 60]} {lang * 3}", lang) for n in range(200) for lang in ("aa", "bb")], "text string, lang string")
+    tracemalloc.start()
+    try:
+        language.fit(rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * 400 * language.FEATURES * 4
+
+
+def test_packed_vectors_keep_values_and_order():
+    rng = np.random.default_rng(3)
+    plain = [np.where(rng.random(language.FEATURES) < share, rng.integers(1, 4, language.FEATURES), 0) / 3 for share in (0, 0.0002, 0.0002, 0.001, 0.3, 0.3, 1, 1)]
+    packed = [language._packed(v) for v in plain]
+    rows = [v.astype(np.float32).tobytes() for v in plain]
+    assert [r.tobytes() for r in language._unpacked(packed)] == rows
+    assert [rows[packed.index(p)] for p in sorted(packed)] == sorted(rows)
+
+
+def test_components_of_settled_links_need_no_pass(spark, monkeypatch):
+    passes, step = [], components._to_smallest
+    monkeypatch.setattr(components, "_to_smallest", lambda *a: passes.append(1) or step(*a))
+    stars = [(1, 2), (3, 1), (7, 9), (9, 7), (5, 5)]
+    for links, expected in ((stars, {1: 1, 2: 1, 3: 1, 7: 7, 9: 7}), ([*stars, (8, 9), (8, 3)], dict.fromkeys((1, 2, 3, 7, 8, 9), 1))):
+        found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+        assert len(found) == len(expected) and {r.node: r.component for r in found} == expected
+        assert bool(passes) == (links is not stars)
+
+
 def test_empty_tables_give_empty_results(docs, scratch_dir):
     none = docs.where("doc_id < 0")
     spec = token_counts.read_tokenizer("byte_bpe_50k.json")
