op5_near_duplicates: shuffle all texts once, not four times

Symptom: op5_near_duplicates shuffled six times as much as it read.
Evidence: four steps each look up the texts of a few paired documents, and each of them shuffled the texts of all documents for it; that was four fifths of the shuffled data.
Fix: texts of documents that share a bucket with others are stored once, and these steps look theirs up among them. Nothing more is broadcast.
Effect: at 0.6 GB of input CPU 688 -> 753 s, shuffle 3.98 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.27 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4444 -> 4532 s, shuffle 42.14 -> 25.38 GB, spill 0.00 -> 0.00 GB, read 49.03 -> 33.03 GB, longest task 59 -> 66 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 672 -> 614 s, shuffle 1.68 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.49 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -103,19 +103,21 @@ def near_duplicate_groups(
     central = met.join(met.groupBy("node").agg(F.sum("n").alias("met")), "node")
     hubs = central.groupBy("bucket").agg(F.max(F.struct("met", F.xxhash64("node").alias("order"), "node")).alias("hub"))
     buckets = stored(met.select("node", "bucket").join(hubs.select("bucket", F.col("hub.node").alias("hub")), "bucket"), "members")
+    # All texts are shuffled here once; the steps below look theirs up among those that share a bucket.
+    texts = stored(_texts_of(met.select(F.col("node").alias("doc_id")), plain), "texts")
 
     bounds = least_matches(float(threshold), size, miss)
     hub_pairs = _likely(buckets.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), nodes, bounds)
     hub_pairs = stored(hub_pairs, "hub-pairs")
     nearest = hub_pairs.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
-    groups = stored(connected_components(_confirmed(nearest, plain, words, threshold)), "groups")
+    groups = stored(connected_components(_confirmed(nearest, texts, words, threshold)), "groups")
     # Most groups are whole now; the other hubs that their members met join what is left apart.
     apart = _with_group(_with_group(hub_pairs, groups, "a"), groups, "b").where("a_group <> b_group").select("a", "b")
-    groups = _joined(groups, _confirmed(apart, plain, words, threshold))
+    groups = _joined(groups, _confirmed(apart, texts, words, threshold))
 
     grouped = _with_group(_with_group(buckets, groups, "node"), groups, "hub")
-    across = _across(grouped.where("node <> hub").select("hub", "node", F.col("node_group").alias("group")).distinct(), plain, words, threshold)
-    more = _confirmed(_likely(across, nodes, bounds).select("a", "b"), plain, words, threshold)
+    across = _across(grouped.where("node <> hub").select("hub", "node", F.col("node_group").alias("group")).distinct(), texts, words, threshold)
+    more = _confirmed(_likely(across, nodes, bounds).select("a", "b"), texts, words, threshold)
     groups = _joined(groups, more)
 
     nodes_of = stored(classes.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component")), "classes")
@@ -126,7 +128,7 @@ def near_duplicate_groups(
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _across(followers: DataFrame, plain: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+def _across(followers: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """Pairs ``a, b`` of different groups that can reach the threshold t, for ``followers`` (``hub, node, group``) of one hub.
 
     The changes of a document are the shingles that either it or its hub has, not both.  Two
@@ -150,8 +152,8 @@ def _across(followers: DataFrame, plain: DataFrame, words: int, threshold: Fract
 
     several = followers.groupBy("hub").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     followers = stored(followers.join(several.select("hub"), "hub"), "followers")
-    with small_batches(plain.sparkSession, PAIRS_AT_ONCE):
-        sets = _with_sets(followers.select(F.col("node").alias("a"), F.col("hub").alias("b")), plain, words)
+    with small_batches(texts.sparkSession, PAIRS_AT_ONCE):
+        sets = _with_sets(followers.select(F.col("node").alias("a"), F.col("hub").alias("b")), texts, words)
         changed = stored(sets.mapInArrow(changes, "hub long, node long, excess long, hub_part long, shingle long"), "changes")
     common = changed.join(changed.groupBy("hub", "shingle").agg(F.count("*").alias("n")).where("n > 1"), ["hub", "shingle"])
     from_here = Window.partitionBy("hub", "node").orderBy(F.desc("n"), "shingle")
@@ -223,24 +225,29 @@ def _likely(pairs: DataFrame, nodes: DataFrame, bounds: list[tuple[int, int]]) -
     return both.mapInArrow(run, "a long, b long, matches long")
 
 
-def _with_sets(pairs: DataFrame, plain: DataFrame, words: int) -> DataFrame:
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is among ``ids``; only the ids are held in memory."""
+    return texts.join(ids.distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+
+
+def _with_sets(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """``a, b`` and their full shingle sets ``sa, sb``; only the texts of paired documents are read again in full."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))).distinct()
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(t.as_py(), words).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
-    with small_batches(plain.sparkSession, TEXTS_AT_ONCE):
-        full = stored(plain.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary"), "sets")
+    with small_batches(texts.sparkSession, TEXTS_AT_ONCE):
+        full = stored(_texts_of(ids, texts).mapInArrow(sets, "doc_id long, shingles binary"), "sets")
     left = stored(pairs.join(full.withColumnsRenamed({"doc_id": "a", "shingles": "sa"}), "a"), "half")
     return left.join(full.withColumnsRenamed({"doc_id": "b", "shingles": "sb"}), "b").select("a", "b", "sa", "sb")
 
 
-def _confirmed(pairs: DataFrame, plain: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
-    both = _with_sets(stored(pairs, "likely"), plain, words)
+    both = _with_sets(stored(pairs, "likely"), texts, words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,7 +259,7 @@ def _confirmed(pairs: DataFrame, plain: DataFrame, words: int, threshold: Fracti
                 hits.append(union > 0 and threshold.denominator * common >= threshold.numerator * union)
             yield batch.select(["a", "b"]).filter(pa.array(hits, pa.bool_()))
 
-    with small_batches(plain.sparkSession, PAIRS_AT_ONCE):
+    with small_batches(texts.sparkSession, PAIRS_AT_ONCE):
         return stored(both.mapInArrow(run, "a long, b long").distinct(), "confirmed")
 
 

@@ -61,6 +61,19 @@ def test_near_duplicate_groups_equal_all_pairs(docs):
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found} == _groups_by_all_pairs({i: t for i, t, *_ in _texts()}, 3, 85)
 
 
+def test_near_duplicates_shuffle_the_given_texts_once(docs, monkeypatch):
+    from_docs, stored = [], near_duplicates.stored
+
+    def recording(df, name):
+        if "InMemoryTableScan" in df._jdf.queryExecution().executedPlan().toString():
+            from_docs.append(name)
+        return stored(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", recording)
+    near_duplicates.near_duplicate_groups(docs, words=3, threshold=Fraction(85, 100))
+    assert from_docs == ["sketches", "texts"]
+
+
 @pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
 def test_copies_around_the_threshold_are_linked_like_all_pairs(spark, words, percent):
     """Copies of one text with own edits, edits that few or many of them share, and missing ends."""
