stream_loan_default_rate: hand each loan's changes to Python as one column

Symptom: stream_loan_default_rate spent nine tenths of its CPU time in Python.
Evidence: a profile of the Python worker shows that nearly all of it goes into making pandas frames, one set for each loan, and much of that grows with the number of columns.
Fix: a change travels as one column instead of five, and so do the corrections that a loan gives. The stored state is as before, so streams that have a checkpoint continue.
Effect: at 1 GB of input CPU 774 -> 874 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5144 -> 4107 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1170 -> 964 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,6 +5,9 @@ the loan out of its old branch and adds it to the new one; late, repeated and
 superseded changes alter nothing.  These corrections are merged into the branch
 figures batch by batch, so a batch costs as much as the changes it brings and not as
 much as the loans known so far.
+
+Python gets each loan's changes apart, and most of the time goes into making pandas
+columns of them.  So a change travels as one column, and so do a loan's corrections.
 """
 
 from __future__ import annotations
@@ -22,10 +25,10 @@ from branchlens.sources import Warehouse
 from branchlens.streaming.aggregates import IncrementalTotals, LiveFigures, run_totals
 from branchlens.streaming.ingest import feed_stream, rocksdb_state
 
-# Whole numbers travel as decimals: pandas turns nullable integers into floats, which blur large ids.
+# Whole numbers are decimals, as in the state that running streams have stored.
 _WHOLE = "decimal(20,0)"
 _CHANGE = ", ".join(f"{c} {'string' if c == 'status' else _WHOLE}" for c in CHANGE_ORDER)
-_CORRECTION = f"branch_id {_WHOLE}, status string, sign int"
+_CORRECTIONS = f"corrections array<struct<branch_id: {_WHOLE}, status: string, sign: int>>"
 
 
 def _rank(change: tuple) -> tuple:
@@ -37,15 +40,15 @@ def _corrections(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     known = tuple(state.get) if state.exists else None
     latest = known
     for batch in batches:
-        for change in zip(*[batch[c] for c in CHANGE_ORDER]):
-            change = tuple(None if pd.isna(v) else v for v in change)
+        for row in batch["change"]:
+            change = tuple(row[c] for c in CHANGE_ORDER)
             if latest is None or _rank(change) > _rank(latest):
                 latest = change
     if latest == known:
         return
     state.update(latest)
-    moves = [(c[CHANGE_ORDER.index("branch_id")], c[CHANGE_ORDER.index("status")], sign) for c, sign in ((known, -1), (latest, 1)) if c]
-    yield pd.DataFrame(moves, columns=["branch_id", "status", "sign"])
+    moves = [{**dict(zip(CHANGE_ORDER, c)), "sign": sign} for c, sign in ((known, -1), (latest, 1)) if c]
+    yield pd.DataFrame({"corrections": [moves]})
 
 
 def stream_loan_default_rate(
@@ -60,7 +63,9 @@ def stream_loan_default_rate(
     changes = dated_changes(feed_stream(spark, source, schemas.schema("loan_status_changes"), max_files_per_trigger))
     micros = {c: F.unix_micros(c) for c in ("changed_at", "posted_at")}
     whole = {c: micros.get(c, F.col(c)).cast(_WHOLE) for c in CHANGE_ORDER if c != "status"}
-    corrections = changes.withColumns(whole).groupBy("loan_id").applyInPandasWithState(_corrections, _CORRECTION, _CHANGE, "update", GroupStateTimeout.NoTimeout)
+    packed = changes.withColumns(whole).select("loan_id", F.struct(*CHANGE_ORDER).alias("change"))
+    by_loan = packed.groupBy("loan_id").applyInPandasWithState(_corrections, _CORRECTIONS, _CHANGE, "update", GroupStateTimeout.NoTimeout)
+    corrections = by_loan.select(F.inline("corrections"))
     counts = standing_counts("sign")
     totals = IncrementalTotals(state, "loans_standing", {"branch_id": "bigint"}, {c: "bigint" for c in counts})
 

@@ -10,7 +10,7 @@ import pytest
 
 from branchlens.plans import loan_status as L
 from branchlens.sources import BankTables, Warehouse
-from branchlens.streaming import stream_loan_default_rate
+from branchlens.streaming import loan_status, stream_loan_default_rate
 from cases import bundle, day
 from compare import compare, diff_rows
 from conftest import data_root
@@ -129,3 +129,26 @@ def test_stream_is_readable_while_it_runs(spark, scratch_dir):
     _deliver(spark, inbox, bundle(spark, loan_status_changes=CHANGES[3:]).loan_status_changes)
     result = stream_loan_default_rate(spark, inbox, Warehouse(spark, state), checkpoint)
     assert not diff_rows(rows(result), [(20, 1, 1, 1, 100.0), (None, 1, 1, 0, 0.0)])
+
+
+def test_stream_hands_python_one_column_for_each_change(spark, scratch_dir, monkeypatch):
+    seen = os.path.join(scratch_dir, "seen")
+    os.mkdir(seen)
+    corrections = loan_status._corrections
+
+    def recording(key, batches, state):
+        def noted():
+            for batch in batches:
+                open(os.path.join(seen, "+".join(sorted(c for c in batch.columns if c != "loan_id"))), "w").close()
+                yield batch
+
+        yield from corrections(key, noted(), state)
+
+    monkeypatch.setattr(loan_status, "_corrections", recording)
+    large, when = 2**53 + 1, "2024-01-05"
+    changes = [change(large, 1, large, "Defaulted", when), change(large + 1, 1, None, "Active", when), change(large + 2, 2, large, None, when)]
+    inbox, state, checkpoint = (os.path.join(scratch_dir, d) for d in ("inbox", "state", "checkpoint"))
+    _deliver(spark, inbox, bundle(spark, loan_status_changes=changes).loan_status_changes)
+    result = stream_loan_default_rate(spark, inbox, Warehouse(spark, state), checkpoint)
+    assert not diff_rows(rows(result), [(None, 1, 1, 0, 0.0), (large, 1, 0, 0, None)])
+    assert os.listdir(seen) == ["change"]
